@@ -374,7 +374,8 @@ def run_daily_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "daily_volume_stream")
     db = run_database(spark, "volume_stream")
     q = streams.stream_daily_volume(spark, table_path(tables_dir, "order_skus"), t.shop_orders, t.order_details,
-                                    _wdim(t), D.START, D.END, f"{db}.daily_volume", f"{folder}/checkpoint")
+                                    t.order_profit, _wdim(t), D.START, D.END, f"{db}.daily_volume",
+                                    f"{folder}/checkpoint")
     q.awaitTermination()
     return spark.table(f"{db}.daily_volume").select("pay_date", "sku", "ship_country", "units", "month")
 
