@@ -34,9 +34,9 @@ def clearance_days(listings: DataFrame, periods: DataFrame, accounts: DataFrame,
     days = clipped_days(F.col("start_date"), F.col("end_date"), start, end)
     per_account = (periods.withColumn("days", days).where(F.col("days") > 0)
                    .groupBy("account_id", "seller_sku").agg(F.sum("days").alias("days")))
-    per_name = (per_account.join(F.broadcast(acc), "account_id", "left")
+    per_name = (per_account.join(acc, "account_id", "left")
                 .groupBy("account_name_eu", "seller_sku").agg(F.max("days").alias("days")))
-    grain = listings.join(F.broadcast(acc), "account_id", "left").select("account_name_eu", "seller_sku").distinct()
+    grain = listings.join(acc, "account_id", "left").select("account_name_eu", "seller_sku").distinct()
     joined = grain.join(
         per_name.withColumnRenamed("account_name_eu", "_n").withColumnRenamed("seller_sku", "_s"),
         grain["account_name_eu"].eqNullSafe(F.col("_n")) & (grain["seller_sku"] == F.col("_s")), "left")
@@ -57,7 +57,7 @@ def listing_sessions(traffic: DataFrame, accounts: DataFrame, start_date) -> Dat
     """
     acc = account_dim(accounts).select("account_id", "account_name_eu")
     month = traffic.where(F.col("month_start") == as_date(start_date))
-    return (month.join(F.broadcast(acc), "account_id", "left")
+    return (month.join(acc, "account_id", "left")
             .groupBy("account_name_eu", "seller_sku", "asin")
             .agg(F.max("sessions").cast("bigint").alias("sessions")))
 
@@ -69,7 +69,7 @@ def asin_backfill(rows: DataFrame, listings: DataFrame, accounts: DataFrame) ->
     none gives one row with a null ASIN.
     """
     acc = account_dim(accounts).select("account_id", "account_name_eu")
-    names = (listings.join(F.broadcast(acc), "account_id", "left")
+    names = (listings.join(acc, "account_id", "left")
              .select(fold_account_europe("account_name_eu").alias("_name"), F.col("seller_sku").alias("_sku"),
                      F.col("asin").alias("_asin"))
              .distinct())

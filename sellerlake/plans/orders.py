@@ -168,10 +168,13 @@ def overseas_order_lines(orders: DataFrame, details: DataFrame, skus: DataFrame,
          .select("order_id", "platform_code", "account_id", "ship_country", "warehouse_id", "payment_time",
                  "order_status")
          .join(F.broadcast(scope), "warehouse_id", "inner"))
-    d = details.select("order_id", "seller_sku", "quantity", "id").distinct()
-    p = _order_profit_cols(profit).distinct()
-    s = skus.select("sku", "order_detail_id", "sales_status", "quantity").distinct() \
-        .withColumnRenamed("quantity", "sku_quantity")
+    # Hash-partitioning each child table on its join key before de-duplicating lets the
+    # distinct and the following join share one exchange (a distinct alone would shuffle
+    # on all of its columns, and the join would shuffle again on the key).
+    d = details.select("order_id", "seller_sku", "quantity", "id").repartition("order_id").distinct()
+    p = _order_profit_cols(profit).repartition("order_id").distinct()
+    s = (skus.select("sku", "order_detail_id", "sales_status", "quantity").repartition("order_detail_id").distinct()
+         .withColumnRenamed("quantity", "sku_quantity"))
     od = o.join(p, "order_id", "left").join(d, "order_id", "left")
     lines = od.join(s, od["id"] == s["order_detail_id"], "left")
     order_total = F.coalesce(numtext_money("p_total_price"), F.lit(0).cast("decimal(18,4)"))
@@ -290,7 +293,7 @@ def seller_sku_sales(orders: DataFrame, details: DataFrame, skus: DataFrame, acc
                    "seller_sku", "left_semi")
     with_sku = d.join(skus.select(F.col("order_detail_id").alias("id")).distinct(), "id", "left_semi")
     acc = account_dim(accounts).select("account_id", "account_name_eu").where(F.col("account_name_eu").isNotNull())
-    rows = o.join(with_sku, "order_id").join(F.broadcast(acc), "account_id")
+    rows = o.join(with_sku, "order_id").join(acc, "account_id")
     key = ["order_id", "account_name_eu", "seller_sku", "asin", "day"]
     best = rows.groupBy(*key).agg(F.max(F.struct("id", "quantity")).alias("_b"))
     return best.select(*key, F.col("_b.quantity").cast("bigint").alias("quantity"))
@@ -305,7 +308,7 @@ def asin_fbm_orders(orders: DataFrame, details: DataFrame, accounts: DataFrame,
     if asins is not None:
         d = d.join(asins.select(F.col(asins.columns[0]).alias("asin")).distinct(), "asin", "left_semi")
     acc = account_dim(accounts).select("account_id", "account_name", "account_name_eu")
-    return (o.join(F.broadcast(acc), "account_id").join(d, "order_id")
+    return (o.join(acc, "account_id").join(d, "order_id")
             .select("order_id", "account_id", "account_name", "account_name_eu", "purchase_time", "seller_sku",
                     "asin", "quantity", "total_price"))
 

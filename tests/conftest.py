@@ -20,6 +20,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(extra={
         "spark.driver.memory": "6g",
+        "spark.sql.maxMetadataStringLength": "10000",
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
     })
