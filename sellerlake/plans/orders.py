@@ -168,10 +168,11 @@ def overseas_order_lines(orders: DataFrame, details: DataFrame, skus: DataFrame,
          .select("order_id", "platform_code", "account_id", "ship_country", "warehouse_id", "payment_time",
                  "order_status")
          .join(F.broadcast(scope), "warehouse_id", "inner"))
-    # Hash-partitioning each child table on its join key before de-duplicating lets the
+    # Detail ids are unique, so detail rows are already distinct.  Profit and SKU rows
+    # repeat: hash-partitioning them on the join key before de-duplicating lets the
     # distinct and the following join share one exchange (a distinct alone would shuffle
     # on all of its columns, and the join would shuffle again on the key).
-    d = details.select("order_id", "seller_sku", "quantity", "id").repartition("order_id").distinct()
+    d = details.select("order_id", "seller_sku", "quantity", "id")
     p = _order_profit_cols(profit).repartition("order_id").distinct()
     s = (skus.select("sku", "order_detail_id", "sales_status", "quantity").repartition("order_detail_id").distinct()
          .withColumnRenamed("quantity", "sku_quantity"))

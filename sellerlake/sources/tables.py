@@ -69,16 +69,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables under one folder: ``Tables(spark, root).shop_orders``."""
+    """Lazy access to the input tables under one folder: ``Tables(spark, root).shop_orders``.
+
+    Each table is opened once per loader, so a plan that uses a table several times
+    shares one relation (and one file listing).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.root, name)
+        return self._frames[name]
 
     def get(self, name: str) -> DataFrame:
         return self.__getattr__(name)
