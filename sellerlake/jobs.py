@@ -402,3 +402,24 @@ def run_order_input_validation(spark: SparkSession, tables_dir: str) -> DataFram
         store.write_table(rows, f"{db}.{rule}")
     quarantined = {rule: (table, spark.table(f"{db}.{rule}"), extra) for rule, (table, _, extra) in found.items()}
     return validation.violation_counts(quarantined)
+
+
+# ---------------------------------------------------------------- further reports
+
+def run_fbm_listing_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return sales.fbm_listing_sales(orders.asin_fbm_orders(t.shop_orders, t.order_details, t.accounts, D.START, D.END))
+
+
+def run_stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    value = inventory.four_stage_stock_value(t.stock_levels, t.warehouses, t.products)
+    return sales.stock_cover_days(overseas_lines(t), value, D.AS_OF)
+
+
+def run_route_week_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    o = _t(spark, tables_dir).shop_orders
+    shipments = o.select(F.col("ship_country").alias("site"), F.col("platform_code").alias("ship_mode"),
+                         F.col("order_type").cast("string").alias("order_type"), "purchase_time",
+                         F.col("ship_time").alias("dispatch_time"))
+    return enrichment.route_week_lead_times(shipments)

@@ -694,6 +694,43 @@ TABLE_FACTS_SQL = " UNION ALL ".join(
     + ["SELECT 'clearance_periods', 0, CAST(NULL AS BIGINT)"])
 
 
+FBM_LISTING_SALES_SQL = f"""
+WITH {ACCOUNT_DIM_CTE},
+fbm AS ({ASIN_FBM_ORDERS_SQL.replace(f"WITH {ACCOUNT_DIM_CTE}", "")})
+SELECT account_name_eu, seller_sku, asin, CAST(purchase_time AS DATE) AS day,
+       CAST(COALESCE(sum(quantity), 0) AS BIGINT) AS units, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       CAST(sum(total_price) AS DECIMAL(38,4)) AS sales
+FROM fbm GROUP BY ALL"""
+
+STOCK_COVER_DAYS_SQL = f"""
+WITH {WAREHOUSE_DIM_CTE}, {overseas_lines_cte()}, {FOUR_STAGE_CTE},
+sold AS (
+  SELECT sku, market, COALESCE(sum(sku_quantity), 0) AS sold FROM (
+    SELECT sku, {sales_market('ship_country')} AS market, sku_quantity FROM ov
+    WHERE pay_date >= DATE '{VEL_LO}' AND pay_date < DATE '{AS_OF}')
+  WHERE sku IS NOT NULL AND market IS NOT NULL GROUP BY ALL),
+stock AS (
+  SELECT sku, market, CAST(sum(total_units) AS BIGINT) AS stock_units FROM (
+    SELECT sku, {_case_text('market', {"美国": "US", "英国": "GB", "加拿大": "CA", "墨西哥": "MX", "日本": "JP",
+                                       "俄罗斯": "RU", "泰国": "TH", "菲律宾": "PH", "中国": "CN",
+                                       "澳大利亚": "澳洲"}, 'market')} AS market, total_units FROM fsv)
+  WHERE market IS NOT NULL GROUP BY ALL)
+SELECT st.sku, st.market, st.stock_units, CAST(COALESCE(s.sold, 0) AS BIGINT) AS units_30,
+       CAST(COALESCE(s.sold, 0) AS DOUBLE) / 30 AS daily_units,
+       CASE WHEN COALESCE(s.sold, 0) > 0 THEN CAST(st.stock_units AS DOUBLE) / (CAST(s.sold AS DOUBLE) / 30) END
+         AS cover_days
+FROM stock st LEFT JOIN sold s ON st.sku = s.sku AND st.market = s.market"""
+
+ROUTE_WEEK_LEAD_TIMES_SQL = """
+SELECT route_key, week_label, max(days) AS lead_days FROM (
+  SELECT (CASE WHEN ship_country = 'Middle East' THEN 'UAE' ELSE ship_country END) || platform_code
+           || CAST(order_type AS VARCHAR) AS route_key,
+         printf('%d-%02d', isoyear(purchase_time), week(purchase_time)) AS week_label,
+         CAST(floor(date_diff('microsecond', purchase_time, ship_time) / 86400000000) AS INTEGER) AS days
+  FROM shop_orders)
+WHERE route_key IS NOT NULL GROUP BY ALL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL (default parameters)."""
     return {
@@ -748,4 +785,7 @@ def reference_sql() -> dict[str, str]:
         "sharded_order_landing": SHARDED_ORDER_LANDING_SQL,
         "order_input_validation": ORDER_INPUT_VALIDATION_SQL,
         "table_facts": TABLE_FACTS_SQL,
+        "fbm_listing_sales": FBM_LISTING_SALES_SQL,
+        "stock_cover_days": STOCK_COVER_DAYS_SQL,
+        "route_week_lead_times": ROUTE_WEEK_LEAD_TIMES_SQL,
     }

@@ -38,6 +38,8 @@ RUNNERS = {
     "order_line_stream": jobs.run_order_line_stream, "ym_monthly_backfill": jobs.run_ym_monthly_backfill,
     "tt_order_refresh": jobs.run_tt_order_refresh, "sharded_order_landing": jobs.run_sharded_order_landing,
     "order_input_validation": jobs.run_order_input_validation, "table_facts": jobs.run_table_facts,
+    "fbm_listing_sales": jobs.run_fbm_listing_sales, "stock_cover_days": jobs.run_stock_cover_days,
+    "route_week_lead_times": jobs.run_route_week_lead_times,
 }
 
 

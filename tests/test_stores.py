@@ -218,3 +218,28 @@ def test_landing_skips_year_shards_outside_the_window():
         "live", "archive"]
     assert shards_for_window(["y2023"], dt.date(2023, 12, 1), dt.date(2024, 1, 2)) == ["y2023"]
     assert Decimal("1") == 1
+
+
+def test_daily_volume_stream_counts_late_rows_once_across_restarts(spark, data_dir):
+    from sellerlake.plans.dimensions import warehouse_dim
+    from sellerlake.plans.orders import overseas_order_lines
+    from sellerlake.plans.sales import daily_sku_volume
+    from sellerlake.sources.tables import Tables
+    t = Tables(spark, f"{data_dir}/odd")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, ckpt = os.path.join(folder, "skus"), os.path.join(folder, "ckpt")
+    table = f"{fresh_db(spark)}.volume"
+    early, late = t.order_skus.randomSplit([0.6, 0.4], seed=3)
+    wdim = warehouse_dim(t.warehouses)
+    args = (t.shop_orders, t.order_details, t.order_profit, wdim, "2023-01-01", "2026-01-01", table, ckpt)
+    early.write.mode("append").parquet(src)
+    streams.stream_daily_volume(spark, src, *args).awaitTermination()
+    late.write.mode("append").parquet(src)
+    streams.stream_daily_volume(spark, src, *args).awaitTermination()
+    streams.stream_daily_volume(spark, src, *args).awaitTermination()
+    cols = ["pay_date", "sku", "ship_country", "units", "month"]
+    got = spark.table(table).select(*cols)
+    lines = overseas_order_lines(t.shop_orders, t.order_details, t.order_skus, t.order_profit, wdim, "2023-01-01",
+                                 "2026-01-01")
+    want = daily_sku_volume(lines).select(*cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
