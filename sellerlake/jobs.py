@@ -50,7 +50,10 @@ def tt_lines(t: Tables, start=D.START, end=D.END) -> DataFrame:
 
 
 def feed_rows(t: Tables, start=D.START, end=D.END) -> DataFrame:
-    return sales.feed_rows(overseas_lines(t, start, end), ym_lines(t, start, end), tt_lines(t, start, end))
+    """The three feeds' rows over one window, planned as one pass over the order tables."""
+    rows = orders.shared_feed_rows(t.shop_orders, t.order_details, t.order_skus, t.order_profit, _wdim(t),
+                                   t.warehouses, start, end)
+    return sales.normalise_feed_rows(rows)
 
 
 def listing_sales(t: Tables, start=D.START, end=D.END) -> DataFrame:

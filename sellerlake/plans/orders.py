@@ -360,3 +360,59 @@ def preferred_profit_rate(profit: DataFrame) -> DataFrame:
     """Preferred profit rate of every order profit row."""
     return profit.select("order_id", "actual_rate", "estimated_rate",
                          preferred_rate("actual_rate", "estimated_rate").alias("preferred_rate"))
+
+
+def shared_feed_rows(orders: DataFrame, details: DataFrame, skus: DataFrame, profit: DataFrame, wdim: DataFrame,
+                     warehouses: DataFrame, start, end, allow_ids: Iterable[int] = (),
+                     deny_ids: Iterable[int] = ()) -> DataFrame:
+    """Rows of the overseas, YM and TT feeds over one window, from one scan of each order table.
+
+    Each order is flagged with every feed's rule and scope.  Profit and SKU rows are
+    reduced to distinct rows with their repeat counts, joined once, and each line is
+    fanned out per feed: once for the overseas feed (which reads distinct rows) and
+    repeat-count times for the YM and TT feeds (which read every row).  The YM feed
+    keeps only lines with a profit row, a detail and a SKU row, and drops the profit
+    sentinel.  The result equals the union of the three feeds' rows by name.
+    """
+    ov = overseas_scope(wdim).select("warehouse_id", F.col("warehouse_label").alias("_ov_label"),
+                                     F.lit(True).alias("_in_ov"))
+    ym = ym_scope(wdim, allow_ids).select("warehouse_id", F.col("warehouse_label").alias("_ym_label"),
+                                          F.lit(True).alias("_in_ym"))
+    tt = tt_scope(warehouses, deny_ids).withColumn("_in_tt", F.lit(True))
+    o = (orders.join(F.broadcast(ov), "warehouse_id", "left").join(F.broadcast(ym), "warehouse_id", "left")
+         .join(F.broadcast(tt), "warehouse_id", "left"))
+    flags = {
+        "main": _all(in_window("payment_time", start, end), overseas_status_rule(), F.col("_in_ov")),
+        "ym": _all(in_window("purchase_time", start, end), ym_rule(), F.col("payment_time").isNotNull(),
+                   F.col("_in_ym")),
+        "tt": _all(in_window("ship_time", start, end), tt_rule(), F.col("_in_tt")),
+    }
+    o = (o.select("order_id", "ship_country", "payment_time", "_ov_label", "_ym_label",
+                  *[v.alias(f"_is_{k}") for k, v in flags.items()])
+         .where(F.col("_is_main") | F.col("_is_ym") | F.col("_is_tt")))
+    p_cols = [c for c in profit.columns if c != "order_id"]
+    p = (profit.repartition("order_id").groupBy("order_id", *p_cols).agg(F.count(F.lit(1)).alias("_np")))
+    d = details.select("order_id", F.col("id").alias("_detail_id"))
+    k = (skus.select("order_detail_id", "sku", "sales_status", "quantity").repartition("order_detail_id")
+         .groupBy("order_detail_id", "sku", "sales_status", "quantity").agg(F.count(F.lit(1)).alias("_nk")))
+    od = o.join(p, "order_id", "left").join(d, "order_id", "left")
+    lines = od.join(k, od["_detail_id"] == k["order_detail_id"], "left")
+    all_rows = F.coalesce(F.col("_np"), F.lit(1)) * F.coalesce(F.col("_nk"), F.lit(1))
+    ym_ok = (F.col("_is_ym") & F.col("_np").isNotNull() & F.col("_detail_id").isNotNull() & F.col("_nk").isNotNull()
+             & ~F.coalesce(F.col("profit") == L.PROFIT_SENTINEL, F.lit(False)))
+    copies = F.array(
+        F.struct(F.lit("main").alias("feed"), F.when(F.col("_is_main"), F.lit(1)).alias("n")),
+        F.struct(F.lit("ym").alias("feed"), F.when(ym_ok, F.col("_np") * F.col("_nk")).alias("n")),
+        F.struct(F.lit("tt").alias("feed"), F.when(F.col("_is_tt"), all_rows).alias("n")))
+    fanned = (lines.withColumn("_c", F.explode(F.filter(copies, lambda c: c["n"].isNotNull())))
+              .withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col("_c.n").cast("int")))))
+    feed = F.col("_c.feed")
+    total = F.coalesce(numtext_money("total_price"), F.lit(0).cast("decimal(18,4)"))
+    effective = profit_rate(effective_profit("true_shipping_fee", "actual_profit", "profit"), total)
+    return fanned.select(
+        feed.alias("feed"), F.to_date("payment_time").alias("pay_date"), "order_id", "sku", "ship_country",
+        F.when(feed == "main", F.col("_ov_label")).when(feed == "ym", F.col("_ym_label")).alias("warehouse"),
+        F.when(feed != "ym", F.col("quantity")).alias("quantity"),
+        F.when(feed == "ym", F.col("quantity")).alias("sku_quantity"),
+        F.when(feed == "main", effective).otherwise(preferred_rate("actual_rate", "estimated_rate"))
+        .alias("profit_rate"))

@@ -184,3 +184,12 @@ def test_results_survive_repartitioning(spark, data_dir):
     assert totals == sales.daily_sku_volume(base).agg(F.sum("units")).collect()[0][0] + \
         (base.where(F.col("sku").isNull() | F.col("ship_country").isNull()).agg(
             F.coalesce(F.sum("sku_quantity"), F.lit(0))).collect()[0][0])
+
+
+def test_shared_feed_plan_equals_the_union_of_the_three_feeds(spark, data_dir):
+    from sellerlake import jobs
+    from sellerlake.sources.tables import Tables
+    t = Tables(spark, f"{data_dir}/odd")
+    shared = jobs.feed_rows(t)
+    separate = sales.feed_rows(jobs.overseas_lines(t), jobs.ym_lines(t), jobs.tt_lines(t))
+    assert shared.exceptAll(separate).count() == 0 and separate.exceptAll(shared).count() == 0
