@@ -195,11 +195,7 @@ def run_order_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_listing_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     attributed = enrichment.order_profit_attribution(listing_sales(t), t.profit_ledger)
-    classified = enrichment.order_classification(attributed, D.PROMOTION_DAYS)
-    with_qty = classified.join(attributed.select("order_id", "account_name_eu", "seller_sku", "asin", "day",
-                                                 "quantity", "net_profit"),
-                               ["order_id", "account_name_eu", "seller_sku", "asin", "day"])
-    return enrichment.listing_class_summary(with_qty)
+    return enrichment.listing_class_summary(enrichment.with_order_class(attributed, D.PROMOTION_DAYS))
 
 
 def run_cloud_stock(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,9 +119,9 @@ def order_profit_attribution(rows: DataFrame, ledger: DataFrame, unmatched_rate:
         rate.cast("double").alias("net_rate"))
 
 
-def order_classification(attributed: DataFrame, promotion_days: Iterable = (),
-                         unmatched_rate: float | None = None) -> DataFrame:
-    """Label each attributed row: promotion day, else ledger and sign of the net rate (0 is negative)."""
+def with_order_class(attributed: DataFrame, promotion_days: Iterable = (),
+                     unmatched_rate: float | None = None) -> DataFrame:
+    """Add ``order_class``: promotion day, else ledger and sign of the net rate (0 is negative)."""
     days = [as_date(d) for d in promotion_days]
     positive = F.coalesce(F.col("net_rate") > 0, F.lit(False))
     neither = F.lit(L.UNATTRIBUTED)
@@ -132,8 +132,14 @@ def order_classification(attributed: DataFrame, promotion_days: Iterable = (),
                  .otherwise(neither))
     is_promo = F.col("day").isin(*days) if days else F.lit(False)
     cls = F.when(F.coalesce(is_promo, F.lit(False)), F.lit(L.PROMOTION_DAY_CLASS)).otherwise(by_ledger)
-    return attributed.select("order_id", "account_name_eu", "seller_sku", "asin", "day", "ledger", "net_rate",
-                             cls.alias("order_class"))
+    return attributed.withColumn("order_class", cls)
+
+
+def order_classification(attributed: DataFrame, promotion_days: Iterable = (),
+                         unmatched_rate: float | None = None) -> DataFrame:
+    """Label each attributed row: promotion day, else ledger and sign of the net rate (0 is negative)."""
+    return with_order_class(attributed, promotion_days, unmatched_rate).select(
+        "order_id", "account_name_eu", "seller_sku", "asin", "day", "ledger", "net_rate", "order_class")
 
 
 def listing_class_summary(classified: DataFrame) -> DataFrame:
