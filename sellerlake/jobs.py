@@ -363,7 +363,7 @@ def run_order_line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "order_line_stream")
     q = streams.stream_order_lines(spark, table_path(tables_dir, "shop_orders"), t.order_details, t.order_skus,
                                    t.order_profit, _wdim(t), D.START, D.END, f"{folder}/store",
-                                   f"{folder}/checkpoint")
+                                   f"{folder}/checkpoint", static_db=run_database(spark, "order_line_sides"))
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/store").select(*streams.ORDER_LINE_COLUMNS)
 
@@ -374,7 +374,7 @@ def run_daily_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = run_database(spark, "volume_stream")
     q = streams.stream_daily_volume(spark, table_path(tables_dir, "order_skus"), t.shop_orders, t.order_details,
                                     t.order_profit, _wdim(t), D.START, D.END, f"{db}.daily_volume",
-                                    f"{folder}/checkpoint")
+                                    f"{folder}/checkpoint", static_db=db)
     q.awaitTermination()
     return spark.table(f"{db}.daily_volume").select("pay_date", "sku", "ship_country", "units", "month")
 

@@ -156,28 +156,39 @@ def _order_profit_cols(profit: DataFrame) -> DataFrame:
     )
 
 
-def overseas_order_lines(orders: DataFrame, details: DataFrame, skus: DataFrame, profit: DataFrame,
-                         wdim: DataFrame, start, end) -> DataFrame:
-    """Overseas-warehouse orders paid in [start, end) with listing, SKU, profit and warehouse columns.
+def overseas_orders(orders: DataFrame, wdim: DataFrame, start, end) -> DataFrame:
+    """Overseas-feed orders paid in [start, end), with their warehouse name and label."""
+    scope = overseas_scope(wdim).select("warehouse_id", "warehouse_name", "warehouse_label")
+    return (orders.where(in_window("payment_time", start, end) & overseas_status_rule())
+            .select("order_id", "platform_code", "account_id", "ship_country", "warehouse_id", "payment_time",
+                    "order_status")
+            .join(F.broadcast(scope), "warehouse_id", "inner"))
 
-    Distinct detail, profit and SKU rows are left-joined, so an unmatched side is null
-    and missing money counts as 0.  Order totals and profits repeat on every SKU row.
+
+def overseas_profit_rows(profit: DataFrame) -> DataFrame:
+    """Distinct profit rows, hash-partitioned by order_id.
+
+    Partitioning on the join key before de-duplicating lets the distinct and the
+    following join share one exchange (a distinct alone would shuffle on all of its
+    columns, and the join would shuffle again on the key).
     """
-    scope = overseas_scope(wdim).select("warehouse_id", "warehouse_name", "warehouse_label")
-    o = (orders.where(in_window("payment_time", start, end) & overseas_status_rule())
-         .select("order_id", "platform_code", "account_id", "ship_country", "warehouse_id", "payment_time",
-                 "order_status")
-         .join(F.broadcast(scope), "warehouse_id", "inner"))
-    # Detail ids are unique, so detail rows are already distinct.  Profit and SKU rows
-    # repeat: hash-partitioning them on the join key before de-duplicating lets the
-    # distinct and the following join share one exchange (a distinct alone would shuffle
-    # on all of its columns, and the join would shuffle again on the key).
+    return _order_profit_cols(profit).repartition("order_id").distinct()
+
+
+def overseas_sku_rows(skus: DataFrame) -> DataFrame:
+    """Distinct SKU rows of listing lines, hash-partitioned by detail id."""
+    return (skus.select("sku", "order_detail_id", "sales_status", "quantity").repartition("order_detail_id")
+            .distinct().withColumnRenamed("quantity", "sku_quantity"))
+
+
+def overseas_detail_sku_rows(details: DataFrame, skus: DataFrame) -> DataFrame:
+    """Listing lines (detail ids are unique) left-joined to their distinct SKU rows, keyed by order_id."""
     d = details.select("order_id", "seller_sku", "quantity", "id")
-    p = _order_profit_cols(profit).repartition("order_id").distinct()
-    s = (skus.select("sku", "order_detail_id", "sales_status", "quantity").repartition("order_detail_id").distinct()
-         .withColumnRenamed("quantity", "sku_quantity"))
-    od = o.join(p, "order_id", "left").join(d, "order_id", "left")
-    lines = od.join(s, od["id"] == s["order_detail_id"], "left")
+    s = overseas_sku_rows(skus)
+    return d.join(s, d["id"] == s["order_detail_id"], "left").drop("order_detail_id")
+
+
+def _overseas_columns(lines: DataFrame) -> DataFrame:
     order_total = F.coalesce(numtext_money("p_total_price"), F.lit(0).cast("decimal(18,4)"))
     order_profit = effective_profit("true_shipping_fee", "actual_profit", "profit")
     return (lines
@@ -196,6 +207,27 @@ def overseas_order_lines(orders: DataFrame, details: DataFrame, skus: DataFrame,
             ))
 
 
+def overseas_order_lines(orders: DataFrame, details: DataFrame, skus: DataFrame, profit: DataFrame,
+                         wdim: DataFrame, start, end) -> DataFrame:
+    """Overseas-warehouse orders paid in [start, end) with listing, SKU, profit and warehouse columns.
+
+    Distinct detail, profit and SKU rows are left-joined, so an unmatched side is null
+    and missing money counts as 0.  Order totals and profits repeat on every SKU row.
+    The windowed orders meet profit and detail rows on one ``order_id`` partitioning;
+    only the (already filtered) result is re-keyed by detail id for the SKU rows.
+    """
+    o = overseas_orders(orders, wdim, start, end)
+    d = details.select("order_id", "seller_sku", "quantity", "id")
+    s = overseas_sku_rows(skus)
+    od = o.join(overseas_profit_rows(profit), "order_id", "left").join(d, "order_id", "left")
+    return _overseas_columns(od.join(s, od["id"] == s["order_detail_id"], "left"))
+
+
+def overseas_lines_from_prepared(orders: DataFrame, profit_rows: DataFrame, detail_sku_rows: DataFrame) -> DataFrame:
+    """Overseas order lines from filtered orders and prepared child rows (both keyed by order_id)."""
+    return _overseas_columns(orders.join(profit_rows, "order_id", "left").join(detail_sku_rows, "order_id", "left"))
+
+
 def fba_order_lines(orders: DataFrame, details: DataFrame, skus: DataFrame, start, end,
                     fba_warehouse_id: int = FBA_WAREHOUSE_ID) -> DataFrame:
     """Valid marketplace-fulfilled orders bought in [start, end), one row per matching SKU row."""
