@@ -166,19 +166,18 @@ def overseas_orders(orders: DataFrame, wdim: DataFrame, start, end) -> DataFrame
 
 
 def overseas_profit_rows(profit: DataFrame) -> DataFrame:
-    """Distinct profit rows, hash-partitioned by order_id.
+    """Distinct profit rows.
 
-    Partitioning on the join key before de-duplicating lets the distinct and the
-    following join share one exchange (a distinct alone would shuffle on all of its
-    columns, and the join would shuffle again on the key).
+    The distinct combines on the map side before its shuffle, so even a group of
+    identical copies holding a large share of the table leaves each task as one row.
     """
-    return _order_profit_cols(profit).repartition("order_id").distinct()
+    return _order_profit_cols(profit).distinct()
 
 
 def overseas_sku_rows(skus: DataFrame) -> DataFrame:
-    """Distinct SKU rows of listing lines, hash-partitioned by detail id."""
-    return (skus.select("sku", "order_detail_id", "sales_status", "quantity").repartition("order_detail_id")
-            .distinct().withColumnRenamed("quantity", "sku_quantity"))
+    """Distinct SKU rows of listing lines (combined on the map side before the shuffle)."""
+    return (skus.select("sku", "order_detail_id", "sales_status", "quantity").distinct()
+            .withColumnRenamed("quantity", "sku_quantity"))
 
 
 def overseas_detail_sku_rows(details: DataFrame, skus: DataFrame) -> DataFrame:
@@ -215,6 +214,8 @@ def overseas_order_lines(orders: DataFrame, details: DataFrame, skus: DataFrame,
     and missing money counts as 0.  Order totals and profits repeat on every SKU row.
     The windowed orders meet profit and detail rows on one ``order_id`` partitioning;
     only the (already filtered) result is re-keyed by detail id for the SKU rows.
+    Repeated child rows are collapsed before any shuffle, so copies never pile up in
+    one task.
     """
     o = overseas_orders(orders, wdim, start, end)
     d = details.select("order_id", "seller_sku", "quantity", "id")
@@ -423,10 +424,12 @@ def shared_feed_rows(orders: DataFrame, details: DataFrame, skus: DataFrame, pro
                   *[v.alias(f"_is_{k}") for k, v in flags.items()])
          .where(F.col("_is_main") | F.col("_is_ym") | F.col("_is_tt")))
     p_cols = [c for c in profit.columns if c != "order_id"]
-    p = (profit.repartition("order_id").groupBy("order_id", *p_cols).agg(F.count(F.lit(1)).alias("_np")))
+    # Repeat counts combine on the map side, so a large group of identical copies is
+    # reduced inside each task before the shuffle.
+    p = profit.groupBy("order_id", *p_cols).agg(F.count(F.lit(1)).alias("_np"))
     d = details.select("order_id", F.col("id").alias("_detail_id"))
-    k = (skus.select("order_detail_id", "sku", "sales_status", "quantity").repartition("order_detail_id")
-         .groupBy("order_detail_id", "sku", "sales_status", "quantity").agg(F.count(F.lit(1)).alias("_nk")))
+    k = (skus.groupBy("order_detail_id", "sku", "sales_status", "quantity")
+         .agg(F.count(F.lit(1)).alias("_nk")))
     od = o.join(p, "order_id", "left").join(d, "order_id", "left")
     lines = od.join(k, od["_detail_id"] == k["order_detail_id"], "left")
     all_rows = F.coalesce(F.col("_np"), F.lit(1)) * F.coalesce(F.col("_nk"), F.lit(1))
