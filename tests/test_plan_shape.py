@@ -45,3 +45,22 @@ def test_store_reads_prune_partitions(spark, data_dir):
     plan = plan_text(df)
     assert re.search(r"PartitionFilters: \[isnotnull\(pay_date#\d+\), \(pay_date#\d+ >= 2024-02-01\)\]", plan)
     assert "InMemoryFileIndex(2" in plan or "paths)[" in plan
+
+
+def test_daily_store_reads_prune_every_store(spark, data_dir):
+    import datetime as dt
+    import tempfile
+    from sellerlake.plans import sales
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([(dt.date(2024, 3, d), f"O{d}", "S1", "US", 1, "0.3") for d in range(1, 20)],
+                                 "pay_date date, order_id string, sku string, ship_country string, quantity int, "
+                                 "profit_rate string")
+    roots = {}
+    for feed in ("main", "ym"):
+        roots[feed] = f"{folder}/{feed}"
+        rows.write.partitionBy("pay_date").parquet(roots[feed])
+    df = sales.read_daily_stores(spark, roots, dt.date(2024, 3, 5), dt.date(2024, 3, 8))
+    plan = plan_text(df)
+    assert len(re.findall(r"PartitionFilters: \[isnotnull\(pay_date#\d+\), \(pay_date#\d+ >= 2024-03-05\)", plan)) == 2
+    got = sorted((r.feed, r.order_id, r.profit_rate) for r in df.collect())
+    assert got == sorted((f, f"O{d}", 0.3) for f in ("main", "ym") for d in (5, 6, 7))
