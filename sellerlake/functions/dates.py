@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -78,3 +78,10 @@ def clipped_days(period_start: Column, period_end: Column, window_start, window_
     lo = F.greatest(period_start, as_date(window_start))
     hi = F.least(F.coalesce(period_end, as_date(window_end)), as_date(window_end))
     return F.greatest(F.datediff(hi, lo), F.lit(0))
+
+
+def format_timestamps(df: DataFrame, pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Every timestamp column of ``df`` as text in ``pattern`` (for reports read by people); others unchanged."""
+    stamp_types = ("timestamp", "timestamp_ntz")
+    return df.select(*[F.date_format(F.col(name), pattern).alias(name) if dtype in stamp_types else F.col(name)
+                       for name, dtype in df.dtypes])

@@ -24,6 +24,15 @@ REFUND_LABELS = {0: "none", 1: "in progress", 2: "partial", 3: "full"}
 # Customs registration status codes and their labels (0, unregistered, is filtered out before decoding).
 REGISTRATION_STATUS_LABELS = {1: "注册成功", 2: "注册失败", 3: "待注册", 4: "注册中"}
 
+# Logistics station codes to site names, in the order the seller's site list gives them.
+SITE_CODE_NAMES = {
+    "it": "意大利", "es": "西班牙", "gb": "英国", "id": "印度尼西亚", "ar": "阿根廷", "co": "哥伦比亚",
+    "west": "美西", "ph": "菲律宾", "th": "泰国", "my": "马来西亚", "br": "巴西", "RU": "俄罗斯", "pl": "波兰",
+    "vn": "越南", "east": "美东", "ca": "加拿大", "cl": "智利", "jp": "日本", "pe": "秘鲁", "sa": "沙特",
+    "mx": "墨西哥", "uy": "乌拉圭", "ae": "阿联酋", "mel": "墨尔本", "south": "美南", "fr": "法国", "de": "德国",
+    "sg": "新加坡", "syd": "悉尼",
+}
+
 # Audit request site to country; a site not listed is its own country.
 SITE_TO_COUNTRY = {
     "美东": "美国", "美西": "美国", "美国": "美国",

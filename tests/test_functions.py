@@ -120,3 +120,12 @@ def test_country_codes(spark):
     assert got == ["GB", "US", "AU", "DE", None, None, "ZZ"]
     markets = one_col(spark, ["east", "uk", "CZ", "nz", " DE", None], lambda c: sales_market(sales_country_code(c)))
     assert markets == ["US", "GB", "欧洲", "澳洲", " DE", None]
+
+
+def test_format_timestamps_touches_only_timestamp_columns(spark):
+    from sellerlake.functions.dates import format_timestamps
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5), dt.date(2024, 1, 2), 7, None)],
+                               "t timestamp_ntz, d date, n int, u timestamp_ntz")
+    row = format_timestamps(df).collect()[0]
+    assert (row.t, row.d, row.n, row.u) == ("2024-01-02 03:04:05", dt.date(2024, 1, 2), 7, None)
+    assert dict(format_timestamps(df, "yyyy-MM").dtypes)["t"] == "string"

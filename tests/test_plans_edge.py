@@ -193,3 +193,17 @@ def test_shared_feed_plan_equals_the_union_of_the_three_feeds(spark, data_dir):
     shared = jobs.feed_rows(t)
     separate = sales.feed_rows(jobs.overseas_lines(t), jobs.ym_lines(t), jobs.tt_lines(t))
     assert shared.exceptAll(separate).count() == 0 and separate.exceptAll(shared).count() == 0
+
+
+def test_logistics_reviews_map_station_codes_and_keep_one_per_site(spark):
+    reviews = spark.createDataFrame(
+        [("S1", "east", "WH02", "货代A", 1, 2, 4, 6, 0, 9), ("S1", "east", "WH01", "货代A", 2, 0, 0, 1, 2, 1),
+         ("S1", "zz", "WH01", "货代A", 1, 1, 1, 1, 1, 1)],
+        "sku string, station_code string, warehouse_code string, company_name string, audit_attr_status int, "
+        "shipping_status int, is_risk int, publish_attr_id int, is_inspection int, is_fumigating int")
+    wdim = spark.createDataFrame([("WH01", "美国1号仓")], "warehouse_code string, warehouse_name string")
+    got = {r.site: r for r in compliance.logistics_reviews(reviews, wdim).collect()}
+    assert set(got) == {"美东", None}
+    east = got["美东"]
+    assert (east.registered_warehouse, east.attribute_review, east.shipping_review, east.listing_attribute,
+            east.inspection, east.fumigation) == ("美国1号仓", "已审核", "待审核", "带电订单", "商检", "不熏蒸")

@@ -243,3 +243,13 @@ def test_daily_volume_stream_counts_late_rows_once_across_restarts(spark, data_d
                                  "2026-01-01")
     want = daily_sku_volume(lines).select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stored_tables_answer_parameterised_sql(spark):
+    db = fresh_db(spark)
+    name = f"{db}.daily"
+    store.write_table(day_rows(spark, [(dt.date(2024, 1, d), f"o{d}", None) for d in range(1, 6)]).drop("t"), name,
+                      partition_by=["pay_date"])
+    got = spark.sql(f"SELECT order_id FROM {name} WHERE pay_date >= :since ORDER BY order_id",
+                    args={"since": dt.date(2024, 1, 4)}).collect()
+    assert [r.order_id for r in got] == ["o4", "o5"]
