@@ -316,8 +316,11 @@ def run_ym_monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = f"{db}.ym_daily"
     cols = ["pay_date", "order_id", "purchase_time", "warehouse", "sku", "sku_quantity", "profit_rate"]
 
+    wdim = _wdim(t)
+
     def feed(s, e):
-        return ym_lines(t, s, e).select(*cols)
+        return orders.ym_order_lines(t.shop_orders, t.order_details, t.order_skus, t.order_profit, wdim, s, e) \
+            .select(*cols)
 
     maintenance.backfill_by_month(spark, name, feed, D.FIRST_MONTH, D.LAST_MONTH, "purchase_time",
                                   progress_table=f"{db}.ym_progress")
