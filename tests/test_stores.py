@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import tempfile
 import uuid
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -217,7 +216,6 @@ def test_landing_skips_year_shards_outside_the_window():
     assert shards_for_window(["live", "archive", "y2023"], dt.date(2024, 1, 1), dt.date(2024, 6, 1)) == [
         "live", "archive"]
     assert shards_for_window(["y2023"], dt.date(2023, 12, 1), dt.date(2024, 1, 2)) == ["y2023"]
-    assert Decimal("1") == 1
 
 
 def test_daily_volume_stream_counts_late_rows_once_across_restarts(spark, data_dir):
