@@ -425,3 +425,12 @@ def run_route_week_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame
                          F.col("order_type").cast("string").alias("order_type"), "purchase_time",
                          F.col("ship_time").alias("dispatch_time"))
     return enrichment.route_week_lead_times(shipments)
+
+
+def run_fbm_order_profit_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant-fulfilled order lines attributed from the merchant ledger first, the marketplace ledger next."""
+    t = _t(spark, tables_dir)
+    lines = orders.asin_fbm_orders(t.shop_orders, t.order_details, t.accounts, D.START, D.END)
+    rows = lines.select("order_id", "account_name_eu", "seller_sku", "asin", F.to_date("purchase_time").alias("day"),
+                        F.col("quantity").cast("bigint").alias("quantity"))
+    return enrichment.order_profit_attribution(rows, t.profit_ledger, ledger_order=("FBM", "FBA"))

@@ -90,20 +90,23 @@ def _ledger(ledger: DataFrame, channel: str, prefix: str) -> DataFrame:
                        *(F.col(c).alias(f"{prefix}_{c}") for c in ("net_profit", "sales", "net_rate")))
 
 
-def order_profit_attribution(rows: DataFrame, ledger: DataFrame, unmatched_rate: float | None = None) -> DataFrame:
-    """Net profit, sales and net rate per listing-sales row: marketplace ledger first, merchant ledger next.
+def order_profit_attribution(rows: DataFrame, ledger: DataFrame, unmatched_rate: float | None = None,
+                             ledger_order: tuple[str, str] = ("FBA", "FBM")) -> DataFrame:
+    """Net profit, sales and net rate per listing-sales row: the first ledger, else the second.
 
     Each ledger keeps its lowest-rate row per (order_id, seller_sku).  A row whose
-    marketplace entry is missing or has no rate takes the merchant entry; with neither
-    rated it is 'neither' and, unless ``unmatched_rate`` is given, carries null values.
+    entry in the first ledger (marketplace, by default) is missing or has no rate
+    takes the second ledger's entry; with neither rated it is 'neither' and, unless
+    ``unmatched_rate`` is given, carries null values.  Every input row appears once.
     """
-    fba = _ledger(ledger, "FBA", "a")
-    fbm = _ledger(ledger, "FBM", "m")
-    j = (rows.join(fba, (rows["order_id"] == F.col("a_o")) & (rows["seller_sku"] == F.col("a_s")), "left")
-         .join(fbm, (rows["order_id"] == F.col("m_o")) & (rows["seller_sku"] == F.col("m_s")), "left"))
+    first, second = ledger_order
+    fa = _ledger(ledger, first, "a")
+    sb = _ledger(ledger, second, "m")
+    j = (rows.join(fa, (rows["order_id"] == F.col("a_o")) & (rows["seller_sku"] == F.col("a_s")), "left")
+         .join(sb, (rows["order_id"] == F.col("m_o")) & (rows["seller_sku"] == F.col("m_s")), "left"))
     use_a = F.col("a_net_rate").isNotNull()
     use_m = ~use_a & F.col("m_net_rate").isNotNull()
-    ledger_col = F.when(use_a, F.lit("FBA")).when(use_m, F.lit("FBM")).otherwise(F.lit("neither"))
+    ledger_col = F.when(use_a, F.lit(first)).when(use_m, F.lit(second)).otherwise(F.lit("neither"))
 
     def pick(c: str) -> Column:
         return F.when(use_a, F.col(f"a_{c}")).when(use_m, F.col(f"m_{c}"))

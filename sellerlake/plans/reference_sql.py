@@ -213,7 +213,8 @@ WHERE o.purchase_time >= TIMESTAMP '{START}' AND o.purchase_time < TIMESTAMP '{E
   AND o.warehouse_id IS NOT NULL AND o.is_ship_process IS NOT NULL
   AND NOT (o.warehouse_id = 323 AND o.is_ship_process = 0) AND d.quantity > 0"""
 
-LEDGER_CTE = """
+def ledger_cte(rows: str = "ss", first: str = "FBA", second: str = "FBM") -> str:
+    return f"""
 lg AS (
   SELECT order_id, seller_sku, channel, net_profit, sales,
          CASE WHEN sales <> 0 THEN CAST(net_profit AS DOUBLE) / CAST(sales AS DOUBLE) END AS net_rate
@@ -225,15 +226,20 @@ lg_best AS (
            AS rn FROM lg) WHERE rn = 1),
 attr AS (
   SELECT s.order_id, s.account_name_eu, s.seller_sku, s.asin, s.day, s.quantity,
-         CASE WHEN a.net_rate IS NOT NULL THEN 'FBA' WHEN m.net_rate IS NOT NULL THEN 'FBM' ELSE 'neither' END
-           AS ledger,
+         CASE WHEN a.net_rate IS NOT NULL THEN '{first}' WHEN m.net_rate IS NOT NULL THEN '{second}' ELSE 'neither'
+         END AS ledger,
          CASE WHEN a.net_rate IS NOT NULL THEN a.net_profit WHEN m.net_rate IS NOT NULL THEN m.net_profit END
            AS net_profit,
          CASE WHEN a.net_rate IS NOT NULL THEN a.sales WHEN m.net_rate IS NOT NULL THEN m.sales END AS sales,
          CASE WHEN a.net_rate IS NOT NULL THEN a.net_rate WHEN m.net_rate IS NOT NULL THEN m.net_rate END AS net_rate
-  FROM ss s
-  LEFT JOIN (SELECT * FROM lg_best WHERE channel = 'FBA') a ON s.order_id = a.order_id AND s.seller_sku = a.seller_sku
-  LEFT JOIN (SELECT * FROM lg_best WHERE channel = 'FBM') m ON s.order_id = m.order_id AND s.seller_sku = m.seller_sku)"""
+  FROM {rows} s
+  LEFT JOIN (SELECT * FROM lg_best WHERE channel = '{first}') a
+    ON s.order_id = a.order_id AND s.seller_sku = a.seller_sku
+  LEFT JOIN (SELECT * FROM lg_best WHERE channel = '{second}') m
+    ON s.order_id = m.order_id AND s.seller_sku = m.seller_sku)"""
+
+
+LEDGER_CTE = ledger_cte()
 
 ORDER_PROFIT_ATTRIBUTION_SQL = f"WITH {ACCOUNT_DIM_CTE}, {SELLER_SKU_SALES_CTE}, {LEDGER_CTE} SELECT * FROM attr"
 
@@ -731,6 +737,16 @@ SELECT route_key, week_label, max(days) AS lead_days FROM (
 WHERE route_key IS NOT NULL GROUP BY ALL"""
 
 
+FBM_ORDER_PROFIT_ATTRIBUTION_SQL = f"""
+WITH {ACCOUNT_DIM_CTE},
+fbm AS ({ASIN_FBM_ORDERS_SQL.replace(f"WITH {ACCOUNT_DIM_CTE}", "")}),
+fbm_rows AS (
+  SELECT order_id, account_name_eu, seller_sku, asin, CAST(purchase_time AS DATE) AS day,
+         CAST(quantity AS BIGINT) AS quantity FROM fbm),
+{ledger_cte("fbm_rows", "FBM", "FBA")}
+SELECT * FROM attr"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL (default parameters)."""
     return {
@@ -788,4 +804,5 @@ def reference_sql() -> dict[str, str]:
         "fbm_listing_sales": FBM_LISTING_SALES_SQL,
         "stock_cover_days": STOCK_COVER_DAYS_SQL,
         "route_week_lead_times": ROUTE_WEEK_LEAD_TIMES_SQL,
+        "fbm_order_profit_attribution": FBM_ORDER_PROFIT_ATTRIBUTION_SQL,
     }

@@ -40,6 +40,7 @@ RUNNERS = {
     "order_input_validation": jobs.run_order_input_validation, "table_facts": jobs.run_table_facts,
     "fbm_listing_sales": jobs.run_fbm_listing_sales, "stock_cover_days": jobs.run_stock_cover_days,
     "route_week_lead_times": jobs.run_route_week_lead_times,
+    "fbm_order_profit_attribution": jobs.run_fbm_order_profit_attribution,
 }
 
 
