@@ -207,3 +207,72 @@ def test_logistics_reviews_map_station_codes_and_keep_one_per_site(spark):
     east = got["美东"]
     assert (east.registered_warehouse, east.attribute_review, east.shipping_review, east.listing_attribute,
             east.inspection, east.fumigation) == ("美国1号仓", "已审核", "待审核", "带电订单", "商检", "不熏蒸")
+
+
+def test_owners_and_blocks_fan_out_and_null_keys_never_match(spark):
+    req = compliance.audit_request_normalise(frame(spark, "audit_requests", [
+        {"request_no": 1, "sku": "S1", "site": "捷克"}, {"request_no": 2, "sku": None, "site": "美东"}]))
+    owners = spark.createDataFrame([("8", "S1", "德国"), ("SUP1", "S1", "欧洲"), ("SUP1", "S1", "欧洲"),
+                                    ("9", None, "美国")], "owner string, sku string, site string")
+    blocks = spark.createDataFrame([("S1", "德国", "r1"), ("S1", "德国", None), ("S1", "法国", "r3")],
+                                   "sku string, country string, reason string")
+    def key(row):
+        return tuple("" if v is None else str(v) for v in row)
+
+    got = sorted(((r.request_no, r.owner, r.block_reason) for r in
+                  compliance.sku_owner_and_block(req, owners, blocks).collect()), key=key)
+    assert got == sorted([(1, "8", None), (1, "8", "r1"), (1, "SUP1", None), (1, "SUP1", "r1"), (2, None, None)],
+                         key=key)
+
+
+def test_transfer_candidates_keep_low_source_stock_and_attach_parent(spark):
+    from sellerlake.plans import inventory
+    wh = frame(spark, "warehouses", [
+        {"id": 1, "name": "美国TM1号仓", "code": "A", "type": "overseas", "country": "美国", "real_warehouse_id": 2,
+         "enabled": 1, "registry": "main"},
+        {"id": 2, "name": "美国TM2号仓", "code": "B", "type": "overseas", "country": "美国", "real_warehouse_id": 2,
+         "enabled": 1, "registry": "main"},
+        {"id": 3, "name": "美国3号仓", "code": "C", "type": "overseas", "country": "美国", "real_warehouse_id": 3,
+         "enabled": 1, "registry": "main"}])
+    stock = frame(spark, "stock_levels", [
+        {"sku": "S1", "warehouse_id": 1, "cargo_owner_id": 8, "available_stock": 1},
+        {"sku": "S1", "warehouse_id": 2, "cargo_owner_id": 8, "available_stock": 30},
+        {"sku": "S2", "warehouse_id": 1, "cargo_owner_id": 8, "available_stock": 5},
+        {"sku": "S3", "warehouse_id": 3, "cargo_owner_id": 8, "available_stock": 9},
+        {"sku": "S1", "warehouse_id": 1, "cargo_owner_id": 7, "available_stock": 50}])
+    requests = spark.createDataFrame([("S1", "美国TM1号仓"), ("S2", "美国TM1号仓"), ("S3", "美国3号仓")],
+                                     "sku string, warehouse_name string")
+    result, others = inventory.stock_transfer_candidates(requests, stock, wh, dimensions.warehouse_dim(wh), "TM")
+    got = sorted(tuple(r) for r in result.collect())
+    assert got == [("S1", "美国TM1号仓", 1, "美国TM2号仓", 30), ("S3", "美国3号仓", 0, "美国3号仓", 0)]
+    assert [r.cargo_owner_id for r in others.collect()] == [7]
+
+
+def test_four_stage_value_excludes_destinations_and_defaults_prices(spark):
+    from sellerlake.plans import inventory
+    wh = frame(spark, "warehouses", [{"id": 1, "name": "捷克7号仓", "code": "A", "type": "third", "country": "捷克",
+                                      "real_warehouse_id": 1, "enabled": 1, "registry": "main"}])
+    stock = frame(spark, "stock_levels", [
+        {"sku": "S1", "warehouse_id": 1, "cargo_owner_id": 8, "destination_warehouse": "捷克7号仓",
+         "purchase_in_transit": 10, "hub_stock": None, "overseas_in_transit": 0, "overseas_stock": 0},
+        {"sku": "S1", "warehouse_id": 1, "cargo_owner_id": 8, "destination_warehouse": "中转仓",
+         "purchase_in_transit": 5, "hub_stock": 5, "overseas_in_transit": 0, "overseas_stock": 0},
+        {"sku": "S2", "warehouse_id": 1, "cargo_owner_id": 8, "destination_warehouse": None,
+         "purchase_in_transit": 0, "hub_stock": 0, "overseas_in_transit": 0, "overseas_stock": 0}])
+    products = frame(spark, "products", [{"sku": "S1", "last_price": Decimal("0"), "develop_source": 15},
+                                         {"sku": "S1", "last_price": None, "develop_source": 1}])
+    got = [tuple(r) for r in inventory.four_stage_stock_value(stock, wh, products, ["中转仓"]).collect()]
+    assert got == [("line_b", "S1", "欧洲", 10, 0.04, 0.0, 0.0, 0.0, 0.04)]
+
+
+def test_cost_of_goods_counts_only_days_after_the_cut(spark):
+    rows = spark.createDataFrame(
+        [("main", dt.date(2024, 1, 1), "S1", 5, None), ("ym", dt.date(2024, 1, 2), "S1", None, 2),
+         ("tt", dt.date(2024, 1, 3), "S1", None, None), ("main", dt.date(2024, 1, 3), None, 9, None),
+         ("tt", dt.date(2024, 1, 3), "S2", 4, None)],
+        "feed string, pay_date date, sku string, quantity int, sku_quantity int")
+    products = frame(spark, "products", [{"sku": "S1", "last_price": Decimal("2.5")},
+                                         {"sku": "S1", "last_price": Decimal("3")}])
+    got = {r.sku: (r.units, r.cogs, r.business_line) for r in
+           sales.cross_feed_cogs(rows, products, dt.date(2024, 1, 1)).collect()}
+    assert got == {"S1": (2, Decimal("6.0000"), "default"), "S2": (4, Decimal("0.0000"), "default")}
