@@ -276,3 +276,42 @@ def test_cost_of_goods_counts_only_days_after_the_cut(spark):
     got = {r.sku: (r.units, r.cogs, r.business_line) for r in
            sales.cross_feed_cogs(rows, products, dt.date(2024, 1, 1)).collect()}
     assert got == {"S1": (2, Decimal("6.0000"), "default"), "S2": (4, Decimal("0.0000"), "default")}
+
+
+def test_prohibitions_match_all_in_any_case_but_not_with_spaces(spark):
+    risks = frame(spark, "sku_risks", [
+        {"sku": "S1", "record_type": "prohibition", "scope_code": "ALL", "risk_grade": "IV", "is_del": 0},
+        {"sku": "S1", "record_type": "prohibition", "scope_code": "all", "risk_grade": "IV", "is_del": 0},
+        {"sku": "S1", "record_type": "prohibition", "scope_code": "all", "risk_grade": "IV", "is_del": 0},
+        {"sku": "S1", "record_type": "prohibition", "scope_code": "all ", "risk_grade": "V", "is_del": 0},
+        {"sku": "S1", "record_type": "prohibition", "scope_code": "all", "risk_grade": "II", "is_del": 0},
+        {"sku": "S1", "record_type": "prohibition", "scope_code": "all", "risk_grade": "V", "is_del": 1}])
+    req = compliance.audit_request_normalise(frame(spark, "audit_requests", [
+        {"request_no": 1, "sku": "S1", "site": "英国"}, {"request_no": 2, "sku": "S9", "site": "英国"}]))
+    got = {r.request_no: r.ban_info for r in compliance.prohibited_flags(req, risks).collect()}
+    assert got == {1: "ALL:4 all:4", 2: None}
+
+
+def test_country_warehouse_flag_is_a_substring_test(spark):
+    req = compliance.audit_request_normalise(frame(spark, "audit_requests", [
+        {"request_no": 1, "sku": "S1", "site": "悉尼"}, {"request_no": 2, "sku": "S2", "site": "美东"},
+        {"request_no": 3, "sku": "S3", "site": None}]))
+    attrs = spark.createDataFrame([("S1", "澳大利亚仓"), ("S2", "美国仓"), ("S2", "德国仓"), ("S2", "美国仓"),
+                                   ("S3", "美国仓")], "sku string, attribute_name string")
+    got = {r.request_no: (r.attr_list, r.has_country_warehouse) for r in
+           compliance.warehouse_attribute_check(req, attrs).collect()}
+    assert got == {1: ("澳大利亚仓", False), 2: ("德国仓,美国仓", True), 3: ("美国仓", False)}
+
+
+def test_clearance_days_sum_per_account_then_max_per_name(spark):
+    accounts = frame(spark, "accounts", [{"account_id": 1, "account_name": "Shop德国站"},
+                                         {"account_id": 2, "account_name": "SHOP德国站 "}])
+    listings = spark.createDataFrame([(1, "L1"), (2, "L1"), (3, "L9")], "account_id long, seller_sku string")
+    periods = spark.createDataFrame(
+        [(1, "L1", dt.date(2024, 5, 20), dt.date(2024, 6, 11)), (1, "L1", dt.date(2024, 6, 25), None),
+         (2, "L1", dt.date(2024, 6, 1), dt.date(2024, 6, 13)), (1, "L1", dt.date(2024, 8, 1), None)],
+        "account_id long, seller_sku string, start_date date, end_date date")
+    got = {(r.account_name_eu, r.seller_sku): (r.clearance_status, r.clearance_days, r.day_band) for r in
+           enrichment.clearance_days(listings, periods, accounts, "2024-06-01", "2024-07-01").collect()}
+    assert got == {("shop德国", "L1"): ("in clearance", 16, "F 15--20"),
+                   (None, "L9"): ("not in clearance", 0, "A 0")}
