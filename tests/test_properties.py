@@ -81,3 +81,27 @@ def test_country_code_ignores_case_and_surrounding_space(spark, codes, pad):
     plain = spark_values(spark, [c.upper() for c in codes], canonical_country_code)
     padded = spark_values(spark, [pad + c.lower() + pad for c in codes], canonical_country_code)
     assert plain == padded
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(-3, 3)),
+                          st.one_of(st.none(), st.integers(0, 5))), min_size=1, max_size=25),
+       st.sampled_from(["asc", "desc"]))
+def test_first_per_key_matches_sorting(spark, rows, direction):
+    from sellerlake.operators.relational import first_per_key
+    df = spark.createDataFrame(rows, "k string, r int, v int")
+    got = {row.k: (row.r, row.v) for row in first_per_key(df, ["k"], [("r", direction)]).collect()}
+    sign = 1 if direction == "asc" else -1
+
+    def order(t):
+        # Nulls last in the order column; the remaining column breaks ties with nulls first,
+        # in the same direction as the order column.
+        _, r, v = t
+        tie = (0, 0) if v is None else (1, sign * v)
+        return (r is None, 0 if r is None else sign * r, tie if sign == 1 else (-tie[0], tie[1]))
+
+    want = {}
+    for k in {t[0] for t in rows}:
+        best = sorted((t for t in rows if t[0] == k), key=order)[0]
+        want[k] = (best[1], best[2])
+    assert got == want
