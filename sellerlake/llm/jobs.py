@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.llm import mixing, pieces, quality, simhash, token_counts
+from sellerlake.llm import mixing, neighbours, pieces, quality, repeats, simhash, suffix_tree, token_counts
 
 SOURCE_WEIGHTS = [3, 1, 2]
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -56,3 +56,21 @@ def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of one and a half times all documents takes from each, by source weight."""
     mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, share=1.5, most=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, and those that thirteen-word passages of earlier documents take away."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.drop_repeated_passages(docs, window=13, digest=True).select(
+        "doc_id", "repeats.n_words", "repeats.n_removed", "repeats.kept_sha256")
+
+
+def run_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document by a model of six sevenths of them, chosen by a checksum of the id."""
+    docs = read_table(spark, tables_dir, "documents")
+    return suffix_tree.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2)
+
+
+def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
