@@ -84,7 +84,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
         return each
 
     chosen = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    return map_texts(chosen, "text", work, f"id {chosen.schema[0].dataType.simpleString()}, fingerprint bigint")
+    return map_texts(chosen, "text", work, f"id {chosen.schema[0].dataType.simpleString()}, fingerprint bigint",
+                     slice_bytes=1 << 20)  # 64 counters for every word need the room
 
 
 def covering_masks(bits: list[int], radius: int) -> list[int]:

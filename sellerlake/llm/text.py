@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Text bytes handled at once; a single longer document is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 WORD_BREAKS = b" \t\n\x0b\x0c\r"
@@ -144,7 +144,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def map_texts(docs: DataFrame, text_col: str, work: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]],
-              schema: T.StructType | str) -> DataFrame:
+              schema: T.StructType | str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Run a function over the documents in slices of bounded text size.
 
     ``work`` is called once per task and returns the function for the task's slices, so
