@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.llm import mixing, neighbours, pieces, quality, repeats, simhash, suffix_tree, token_counts
+from sellerlake.llm import mixing, neighbours, pieces, quality, repeats, simhash, suffix_tree, suffixes, token_counts
 
 SOURCE_WEIGHTS = [3, 1, 2]
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -74,3 +74,10 @@ def run_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth one."""
     return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def run_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document, and those in strings of 400 bytes that occur elsewhere."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return suffixes.drop_repeated_strings(docs, length=400).select(
+        "doc_id", *(f"left.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")))

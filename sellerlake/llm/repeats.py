@@ -11,10 +11,11 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerlake.llm.tables import free_name
+from sellerlake.llm.tables import free_name, join_few
 from sellerlake.llm.text import DistinctTable, Words, hash_values, keep_fields, map_texts, split_words, text_bytes
 from sellerlake.llm.windows import chosen_parts, hash_filter, inside, may_hold, window_hashes
 from sellerlake.session import work_root
@@ -110,9 +111,10 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     sampled = True
     for length in levels:
         candidates = _next_level(docs, seen, shorter, length, sampled, window)
-        first = candidates.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
         if length < window:
-            seen, shorter, sampled = hash_filter(first), length, False
+            repeated = candidates.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+            seen, shorter, sampled = hash_filter(repeated.where("first < last").select("hash")), length, False
+    first = candidates.groupBy("hash").agg(F.min("id").alias("first"))
     return candidates.join(first, "hash").where("first < id").select("id", "at")
 
 
@@ -139,30 +141,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
     A null text stays null and has no words.  Repeated rows have the same id, so neither
     counts as earlier; rows without an id take no part and stay whole.
     """
-    spark = docs.sparkSession
-    work_root(spark)  # names the checkpoint folder
+    work_root(docs.sparkSession)  # names the checkpoint folder
     removed = (repeated_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), window)
                .groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("starts")).checkpoint())
-    touched = spark.sparkContext.broadcast(hash_filter(removed.select(F.xxhash64("id").alias("hash")), 24))
-    starts, key = free_name(docs, "starts"), free_name(docs, "key")
+    starts = free_name(docs, "starts")
     fields = f"{out_col} struct<n_words:bigint,n_removed:bigint,kept_sha256:string>"
 
-    # Only rows that may lose words are shuffled to meet their windows.
-    def choose(wanted: bool):
-        def task(batches):
-            for batch in batches:
-                hashes = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
-                yield batch.filter(pa.array(may_hold(touched.value, hashes) == wanted))
-        return task
-
-    keyed = docs.withColumn(key, F.xxhash64(id_col))
-    none = F.array().cast("array<int>")
-    changed = (keyed.mapInArrow(choose(True), keyed.schema)
-               .join(removed.withColumnRenamed("id", key + "_id").withColumnRenamed("starts", starts),
-                     F.col(id_col) == F.col(key + "_id"), "left")
-               .select(*docs.columns, F.coalesce(starts, none).alias(starts)))
-    same = keyed.mapInArrow(choose(False), keyed.schema).select(*docs.columns, none.alias(starts))
-
     def work():
         def each(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = batch.column(batch.schema.get_field_index(text_col))
@@ -170,21 +154,17 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
             keep = _kept_words(words, batch.column(batch.num_columns - 1), window)
             left = np.append(0, np.cumsum(keep))[words.first]
             n, n_left = np.diff(words.first), np.diff(left)
-            kept = words.values.filter(pa.array(keep))
-            new, shas = texts.to_pylist(), None
-            join = lambda i: b" ".join(kept.slice(left[i], n_left[i]).to_pylist())
-            if digest:
-                joined = [join(i) for i in range(len(batch))]
-                shas = [hashlib.sha256(t).hexdigest() for t in joined]
-            for i in np.flatnonzero(n_left < n).tolist():
-                new[i] = join(i).decode()
-            found = pa.StructArray.from_arrays([pa.array(n), pa.array(n - n_left), pa.array(shas or [None] * len(n), pa.string())],
+            kept = pa.LargeListArray.from_arrays(pa.array(left), words.values.filter(pa.array(keep)))
+            joined = pc.binary_join(kept, pa.scalar(b" ", pa.large_binary()))
+            new = pc.if_else(pa.array(n_left < n), joined.cast(pa.large_string()), texts.cast(pa.large_string()))
+            shas = [hashlib.sha256(t.as_buffer()).hexdigest() for t in joined] if digest else [None] * len(n)
+            found = pa.StructArray.from_arrays([pa.array(n), pa.array(n - n_left), pa.array(shas, pa.string())],
                                                ["n_words", "n_removed", "kept_sha256"])
-            columns = dict(zip(batch.schema.names[:-1], batch.columns)) | {text_col: pa.array(new, texts.type), out_col: found}
+            columns = dict(zip(batch.schema.names[:-1], batch.columns)) | {text_col: new.cast(texts.type), out_col: found}
             return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
         return each
 
-    return map_texts(changed.unionByName(same), text_col, work, keep_fields(docs, fields))
+    return map_texts(join_few(docs, id_col, removed.withColumnRenamed("starts", starts)), text_col, work, keep_fields(docs, fields))
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sellerlake.llm.windows import hash_filter, may_hold
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -11,3 +18,28 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def join_few(df: DataFrame, key: str, found: DataFrame) -> DataFrame:
+    """``df`` with the array column of ``found`` (key, array) behind its own, empty where ``found`` has no row.
+
+    ``found`` covers a part of the rows.  A filter of fixed size picks those that may be in
+    it, and only they are shuffled.
+    """
+    name, values = found.columns
+    match, kind = free_name(df, "match"), found.schema[values].dataType
+    hashed = free_name(df, "hashed")
+    table = df.sparkSession.sparkContext.broadcast(hash_filter(found.select(F.xxhash64(name).alias("hash")), 24))
+
+    def choose(wanted: bool):
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hashes = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
+                yield batch.filter(pa.array(may_hold(table.value, hashes) == wanted))
+        return task
+
+    tagged, none = df.withColumn(hashed, F.xxhash64(key)), F.array().cast(kind)
+    rows = lambda wanted: tagged.mapInArrow(choose(wanted), tagged.schema).select(df.columns)
+    changed = rows(True).join(found.withColumnRenamed(name, match), F.col(key) == F.col(match), "left")
+    return (changed.select(*df.columns, F.coalesce(values, none).alias(values))
+            .unionByName(rows(False).withColumn(values, none)))
