@@ -26,6 +26,8 @@ PART = 48
 #: A part with more different surroundings has their strings counted by hash across tasks.
 SURROUNDINGS = 1024
 BLOCK_BYTES = 1 << 20
+#: Every byte of a slice takes several 8-byte numbers.
+SLICE = 1 << 20
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -115,29 +117,40 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
         return each
 
-    twice = (map_texts(docs, "text", count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    twice = (map_texts(docs, "text", count, "hash bigint, n bigint", SLICE).groupBy("hash").agg(F.sum("n").alias("n"))
              .where("n > 1").select("hash"))
-    known = spark.sparkContext.broadcast(hash_filter(twice))
+    runs = "array<struct<a:int,b:int>>"
+
+    def places(seen: DataFrame, with_text: bool) -> DataFrame:
+        """Surroundings of the parts in ``seen``: where they are and how long, or their bytes."""
+        known = spark.sparkContext.broadcast(hash_filter(seen))
 
-    def places(with_text: bool):
         def work():
             def each(batch: pa.RecordBatch) -> pa.RecordBatch:
                 parts, doc, at, begin, end, data = _surroundings(batch, length, known.value)
                 raw = data.tobytes()
                 around = pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())
-                columns = [pa.array(parts.view(np.int64)), pa.array(hash_values(around).view(np.int64))]
-                more = [around] if with_text else [batch.column(0).take(pa.array(doc)), pa.array(at.astype(np.int32))]
-                return pa.RecordBatch.from_arrays(columns + more, ["part", "around", *(["bytes"] if with_text else ["key", "at"])])
+                found = {"part": pa.array(parts.view(np.int64)), "around": pa.array(hash_values(around).view(np.int64))}
+                if with_text:
+                    found["bytes"] = around
+                else:
+                    found |= {"key": batch.column(0).take(pa.array(doc)), "at": pa.array(at.astype(np.int32)),
+                              "size": pa.array((end - begin).astype(np.int32))}
+                return pa.RecordBatch.from_arrays(list(found.values()), list(found))
             return each
-        return work
 
-    # Copies of the same surroundings are one from here on.
-    texts = (map_texts(docs, "text", places(True), "part bigint, around bigint, bytes binary").groupBy("part", "around")
-             .agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("n")).checkpoint())
-    sizes = texts.groupBy("part").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("places")).where("places > 1")
-    shared = texts.join(sizes, "part")
-    runs = "array<struct<a:int,b:int>>"
-    all_starts = F.array(F.struct(F.lit(0).alias("a"), (F.length("bytes") - length + 1).alias("b"))).cast(runs)
+        more = "bytes binary" if with_text else "key bigint, at int, size int"
+        return map_texts(docs, "text", work, f"part bigint, around bigint, {more}", SLICE)
+
+    members = places(twice, False).checkpoint()
+    kinds = members.groupBy("part", "around").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"))
+    whole = F.array(F.struct(F.lit(0).alias("a"), (F.col("size") - length + 1).alias("b"))).cast(runs)
+    copied = kinds.where("n > 1").select("part", "around", whole.alias("runs"))
+    # Bytes are moved only for parts with different surroundings, and copies of the same ones are one from here on.
+    mixed = kinds.groupBy("part").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").checkpoint()
+    texts = (places(mixed.select(F.col("part").alias("hash")), True).groupBy("part", "around")
+             .agg(F.first("bytes").alias("bytes")).checkpoint())
+    shared = texts.join(mixed, "part")
 
     def sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve(rows: list[tuple]) -> pa.RecordBatch:
@@ -157,7 +170,7 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
             yield solve(rows)
 
     columns = ["part", "around", "bytes"]
-    sorted_ = (shared.where(F.col("kinds").between(2, SURROUNDINGS)).select(columns).repartition("part")
+    sorted_ = (shared.where(F.col("kinds") <= SURROUNDINGS).select(columns).repartition("part")
                .sortWithinPartitions("part").mapInArrow(sort_blocks, f"part bigint, around bigint, runs {runs}"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +191,7 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     again = spelled.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     counted = (spelled.join(again, "string").groupBy("part", "around")
                .agg(F.collect_list(F.struct(F.col("at").alias("a"), (F.col("at") + 1).alias("b"))).cast(runs).alias("runs")))
-    copied = shared.where("n > 1").select("part", "around", all_starts.alias("runs"))
     found = copied.unionByName(sorted_).unionByName(counted).where("size(runs) > 0")
-    members = map_texts(docs, "text", places(False), "part bigint, around bigint, key bigint, at int")
     return (members.join(found, ["part", "around"]).select("key", "at", F.inline("runs"))
             .groupBy("key").agg(F.collect_set(F.struct((F.col("at") + F.col("a")).alias("a"), (F.col("at") + F.col("b")).alias("b")))
                                 .alias("runs")))
@@ -231,4 +242,4 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, text_col: str = "t
             return pa.RecordBatch.from_arrays([*batch.columns[:-2], found], [*batch.schema.names[:-2], out_col])
         return each
 
-    return map_texts(join_few(keyed, key, found.withColumnRenamed("runs", runs)), text_col, work, keep_fields(docs, fields))
+    return map_texts(join_few(keyed, key, found.withColumnRenamed("runs", runs)), text_col, work, keep_fields(docs, fields), SLICE)
