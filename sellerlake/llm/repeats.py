@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerlake.llm.tables import free_name, join_few
+from sellerlake.llm.tables import free_name, map_with_few
 from sellerlake.llm.text import DistinctTable, Words, hash_values, keep_fields, map_texts, split_words, text_bytes
 from sellerlake.llm.windows import chosen_parts, hash_filter, inside, may_hold, window_hashes
 from sellerlake.session import work_root
@@ -164,7 +164,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
             return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
         return each
 
-    return map_texts(join_few(docs, id_col, removed.withColumnRenamed("starts", starts)), text_col, work, keep_fields(docs, fields))
+    return map_with_few(docs, id_col, removed.withColumnRenamed("starts", starts), text_col, work, keep_fields(docs, fields))
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

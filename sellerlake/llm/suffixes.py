@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerlake.llm.tables import free_name, join_few
+from sellerlake.llm.tables import free_name, map_with_few
 from sellerlake.llm.text import binary_array, hash_values, keep_fields, map_texts, mix, sums, text_bytes
 from sellerlake.llm.windows import chosen_parts, hash_filter, inside, may_hold, window_hashes
 from sellerlake.session import work_root
@@ -242,4 +242,4 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, text_col: str = "t
             return pa.RecordBatch.from_arrays([*batch.columns[:-2], found], [*batch.schema.names[:-2], out_col])
         return each
 
-    return map_texts(join_few(keyed, key, found.withColumnRenamed("runs", runs)), text_col, work, keep_fields(docs, fields), SLICE)
+    return map_with_few(keyed, key, found.withColumnRenamed("runs", runs), text_col, work, keep_fields(docs, fields), SLICE)

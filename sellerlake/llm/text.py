@@ -7,6 +7,7 @@ are sums between word positions.  Batches are cut into slices of bounded text si
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 #: Text bytes handled at once; a single longer document is a slice of its own.
 SLICE_BYTES = 4 << 20
 
+BATCH_ROWS = 1000
+
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 WORD_BREAKS = b" \t\n\x0b\x0c\r"
 
@@ -143,13 +146,23 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
             yield batch.slice(a, b - a)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers outlive their tasks and would keep it from Spark."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_texts(docs: DataFrame, text_col: str, work: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]],
               schema: T.StructType | str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Run a function over the documents in slices of bounded text size.
 
     ``work`` is called once per task and returns the function for the task's slices, so
-    that a tokenizer or a model is opened once.
+    that a tokenizer or a model is opened once.  The session's Arrow batches are limited to
+    BATCH_ROWS documents, so that long texts don't fill the memory beside Spark's own.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = None
         for batch in batches:
