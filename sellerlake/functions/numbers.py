@@ -18,13 +18,17 @@ def numtext_money(c: Column | str) -> Column:
 
 
 def numtext_double(c: Column | str) -> Column:
-    """A rate held as text, parsed to double; blank, null or not a number gives null."""
-    return F.trim(_col(c)).try_cast("double")
+    """A rate held as text, as double; blank, null or not a number gives null.
+
+    Parsing goes through a decimal, which takes neither ``NaN`` nor suffixes such as ``5d``.
+    """
+    return F.trim(_col(c)).try_cast("decimal(38,18)").cast("double")
 
 
 def numtext_long(c: Column | str) -> Column:
-    """A count held as text, parsed to a whole number; fractional or bad text gives null."""
-    return F.trim(_col(c)).try_cast("bigint")
+    """A count held as text, such as ``100`` or ``100.0``; fractional or bad text gives null."""
+    number = F.trim(_col(c)).try_cast("decimal(38,18)")
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 
 def effective_profit(true_shipping_fee: Column | str, actual_profit: Column | str, profit: Column | str) -> Column:

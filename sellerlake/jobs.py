@@ -142,14 +142,9 @@ def run_order_validity_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feeds
 
 def run_fba_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Marketplace-fulfilled lines, loaded one calendar month at a time into a stored table."""
+    """Marketplace-fulfilled lines of the whole range, in one pass over the order tables."""
     t = _t(spark, tables_dir)
-    db = run_database(spark, "fba_lines")
-    name = f"{db}.fba_order_lines"
-    for s, e in maintenance.month_windows(D.START, D.LAST_MONTH):
-        month = orders.fba_order_lines(t.shop_orders, t.order_details, t.order_skus, s, e)
-        store.append_by_name(spark, month, name)
-    return spark.table(name)
+    return orders.fba_order_lines(t.shop_orders, t.order_details, t.order_skus, D.START, D.END)
 
 
 def run_overseas_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,7 +349,8 @@ def run_dated_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_sharded_order_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     children = {"order_details": t.order_details, "order_skus": t.order_skus, "order_profit": t.order_profit}
-    landed = land_orders(spark, t.shop_orders, children, ["live", "archive", "y2023"], D.START, D.END,
+    shards = [r.shard for r in t.shop_orders.select("shard").distinct().collect()]  # a handful of names
+    landed = land_orders(spark, t.shop_orders, children, shards, D.START, D.END,
                          run_folder(spark, "landing"))
     return landed.select("order_id", "shard", "purchase_time", "account_id", "warehouse_id", "total_price")
 

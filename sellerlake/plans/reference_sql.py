@@ -181,7 +181,7 @@ FBA_ORDER_LINES_SQL = f"""
 SELECT o.order_id, o.account_id, CAST(o.purchase_time AS DATE) AS purchase_date, o.purchase_time, d.seller_sku,
        d.asin, d.quantity AS listing_quantity, k.sku, k.quantity AS sku_quantity
 FROM shop_orders o JOIN order_details d ON o.order_id = d.order_id JOIN order_skus k ON k.order_detail_id = d.id
-WHERE o.purchase_time >= TIMESTAMP '{START}' AND o.purchase_time < TIMESTAMP '{D.LAST_MONTH.replace(month=3)}'
+WHERE o.purchase_time >= TIMESTAMP '{START}' AND o.purchase_time < TIMESTAMP '{END}'
   AND o.platform_code = 'AMAZON' AND o.warehouse_id = 323 AND o.is_ship_process = 0
   AND o.order_status IN (30, 50, 60, 70) AND o.order_type IN (1, 2, 3) AND o.payment_status = 1
   AND o.is_abnormal = 0 AND o.is_intercept = 0 AND o.refund_status IN (0, 2)

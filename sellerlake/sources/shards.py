@@ -50,7 +50,9 @@ def land_orders(spark: SparkSession, order_source: DataFrame, children: dict[str
         orders = spark.createDataFrame([], schema)
     landed = orders.where(F.col("order_id").isNotNull() & F.col("purchase_time").isNotNull()
                           & in_window("purchase_time", start_d, end_d))
-    landed.hint("rebalance", "shard").write.mode("overwrite").partitionBy("shard").parquet(f"{out_root}/orders")
+    (landed.hint("rebalance", "shard").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static")  # a smaller landing leaves no shard of an earlier one
+     .partitionBy("shard").parquet(f"{out_root}/orders"))
     stored = spark.read.schema(schema).parquet(f"{out_root}/orders")
     keys = stored.select("order_id").distinct()
     for name in CHILD_TABLES:

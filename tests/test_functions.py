@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sellerlake.functions.codes import band, canonical_country_code, code_label, sales_market, sales_country_code
 from sellerlake.functions.dates import carry_month_date, clipped_days, day_spine, iso_week_label, month_spine
 from sellerlake.functions.lookups import CLEARANCE_BANDS, ORDER_STATUS_LABELS, VELOCITY_BANDS
-from sellerlake.functions.numbers import count_or_one, effective_profit, preferred_rate, profit_rate
+from sellerlake.functions.numbers import count_or_one, effective_profit, numtext_double, preferred_rate, profit_rate
 from sellerlake.functions.text import account_name_eu, clean_sku, site_of, split_listing_identifier
 
 
@@ -104,6 +104,7 @@ def test_preferred_rate_falls_back_on_any_zero(spark):
 
 
 def test_count_or_one(spark):
+    assert one_col(spark, ["100.0", "1.5", "NaN"], count_or_one) == [100, 1, 1]
     assert one_col(spark, ["100", "0", "无", "", None, " 7 "], count_or_one) == [100, 1, 1, 1, 1, 7]
 
 
@@ -129,3 +130,7 @@ def test_format_timestamps_touches_only_timestamp_columns(spark):
     row = format_timestamps(df).collect()[0]
     assert (row.t, row.d, row.n, row.u) == ("2024-01-02 03:04:05", dt.date(2024, 1, 2), 7, None)
     assert dict(format_timestamps(df, "yyyy-MM").dtypes)["t"] == "string"
+
+
+def test_rates_that_are_no_numbers_are_null(spark):
+    assert one_col(spark, ["NaN", "5d", "Infinity", " 0.25 ", "-1e-2"], numtext_double) == [None, None, None, 0.25, -0.01]

@@ -251,3 +251,18 @@ def test_stored_tables_answer_parameterised_sql(spark):
     got = spark.sql(f"SELECT order_id FROM {name} WHERE pay_date >= :since ORDER BY order_id",
                     args={"since": dt.date(2024, 1, 4)}).collect()
     assert [r.order_id for r in got] == ["o4", "o5"]
+
+
+def test_landing_takes_every_shard_and_keeps_none_of_an_earlier_one(spark, data_dir):
+    from sellerlake.sources.shards import land_orders
+    from sellerlake.sources.tables import Tables
+    t = Tables(spark, f"{data_dir}/odd")
+    orders = t.shop_orders.withColumn("shard", F.regexp_replace("shard", "live", "y2024"))
+    children = {"order_details": t.order_details, "order_skus": t.order_skus, "order_profit": t.order_profit}
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shards = ["archive", "y2023", "y2024"]
+    for start, end in (("2023-01-01", "2026-01-01"), ("2023-02-01", "2023-02-10")):
+        due = orders.where(f"purchase_time >= '{start}' and purchase_time < '{end}' and shard in ('archive', 'y2023', 'y2024')")
+        if start > "2023-01-01":
+            due = due.where("shard <> 'y2024'")  # that year's shard can't hold the window
+        assert land_orders(spark, orders, children, shards, start, end, folder).count() == due.count()
