@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.llm import mixing, neighbours, pieces, quality, repeats, simhash, suffix_tree, suffixes, token_counts
+from sellerlake.llm import chat, mixing, neighbours, pieces, quality, repeats, simhash, suffix_tree, suffixes, token_counts
 
 SOURCE_WEIGHTS = [3, 1, 2]
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -81,3 +81,8 @@ def run_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return suffixes.drop_repeated_strings(docs, length=400).select(
         "doc_id", *(f"left.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")))
+
+
+def run_chat_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as one text with legal turns, and what the repair cost."""
+    return chat.format_chats(read_table(spark, tables_dir, "conversations"))
