@@ -50,10 +50,10 @@ def tt_lines(t: Tables, start=D.START, end=D.END) -> DataFrame:
 
 
 def feed_rows(t: Tables, start=D.START, end=D.END) -> DataFrame:
-    """The three feeds' rows over one window, planned as one pass over the order tables."""
+    """The three feeds' rows over one window, from one pass over the order tables; copies of a line are one row."""
     rows = orders.shared_feed_rows(t.shop_orders, t.order_details, t.order_skus, t.order_profit, _wdim(t),
                                    t.warehouses, start, end)
-    return sales.normalise_feed_rows(rows)
+    return sales.normalise_feed_rows(rows, "bigint")
 
 
 def listing_sales(t: Tables, start=D.START, end=D.END) -> DataFrame:
@@ -294,9 +294,9 @@ def run_export_by_extension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_export(spark, "csv", targets["csv"], report.schema)
 
 
-def run_overseas_order_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_overseas_order_refresh(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
-    db = run_database(spark, "overseas_store")
+    db = database or run_database(spark, "overseas_store")
     name = f"{db}.overseas_daily"
     cols = ["pay_date", "order_id", "account_id", "ship_country", "warehouse_id", "warehouse_label", "seller_sku",
             "order_total", "order_profit", "profit_rate", "sku", "sku_quantity"]
@@ -305,9 +305,9 @@ def run_overseas_order_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.table(name).select(*cols)
 
 
-def run_ym_monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_ym_monthly_backfill(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
-    db = run_database(spark, "ym_store")
+    db = database or run_database(spark, "ym_store")
     name = f"{db}.ym_daily"
     cols = ["pay_date", "order_id", "purchase_time", "warehouse", "sku", "sku_quantity", "profit_rate"]
 
@@ -322,25 +322,25 @@ def run_ym_monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name).select(*cols)
 
 
-def run_tt_order_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_tt_order_refresh(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
-    db = run_database(spark, "tt_store")
+    db = database or run_database(spark, "tt_store")
     name = f"{db}.tt_daily"
     cols = ["pay_date", "ship_time", "order_id", "sku", "sku_quantity", "line_price", "profit_rate"]
     maintenance.refresh_ship_window(spark, name, tt_lines(t).select(*cols), D.START, D.END)
     return spark.table(name).select(*cols)
 
 
-def run_period_result_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_period_result_cache(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
-    db = run_database(spark, "period_cache")
+    db = database or run_database(spark, "period_cache")
     cols = ["pay_date", "order_id", "sku", "sku_quantity", "order_profit", "profit_rate"]
     return maintenance.cached_period_result(spark, f"{db}.overseas_lines", D.START, D.END,
                                             lambda s, e: overseas_lines(t, s, e).select(*cols))
 
 
-def run_dated_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    db = run_database(spark, "snapshots")
+def run_dated_snapshot(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    db = database or run_database(spark, "snapshots")
     result = run_selling_day_velocity(spark, tables_dir)
     stored = maintenance.store_snapshot(spark, f"{db}.selling_day_velocity", result, D.AS_OF)
     return stored.select("snapshot_date", "sku", "market", "velocity_7", "total_units")

@@ -224,17 +224,26 @@ def purchase_attributes(requests: DataFrame, products: DataFrame) -> DataFrame:
             .select("request_no", "sku", *PURCHASE_COLUMNS))
 
 
-def route_week_lead_times(shipments: DataFrame) -> DataFrame:
-    """Longest whole days from purchase to dispatch per route key and ISO week of purchase (long form).
-
-    ``shipments`` holds site, ship_mode, order_type, purchase_time and dispatch_time.
-    Whole days are the floor of the elapsed time; a route or week without a dispatched
-    shipment has a null cell.  Pivot ``week_label`` to get the wide route-by-week matrix.
-    """
+def _lead_cells(shipments: DataFrame) -> DataFrame:
     key = route_key(F.col("site"), F.col("ship_mode"), F.col("order_type"))
     micros = F.timestamp_diff("MICROSECOND", F.col("purchase_time"), F.col("dispatch_time"))
     days = F.floor(micros / 86400000000).cast("int")
     return (shipments.select(key.alias("route_key"), iso_week_label("purchase_time").alias("week_label"),
                              days.alias("days"))
-            .where(F.col("route_key").isNotNull())
             .groupBy("route_key", "week_label").agg(F.max("days").alias("lead_days")))
+
+
+def route_week_lead_times(shipments: DataFrame) -> DataFrame:
+    """Longest whole days from purchase to dispatch per route key and ISO week of purchase (long form).
+
+    ``shipments`` holds site, ship_mode, order_type, purchase_time and dispatch_time.
+    Whole days are the floor of the elapsed time; a route or week without a dispatched
+    shipment has a null cell.
+    """
+    return _lead_cells(shipments).where(F.col("route_key").isNotNull())
+
+
+def lead_time_matrix(shipments: DataFrame) -> DataFrame:
+    """The same cells as a matrix: a row per route and a column per purchase week of any shipment, routed or not."""
+    wide = _lead_cells(shipments).groupBy("route_key").pivot("week_label").agg(F.first("lead_days"))
+    return wide.where(F.col("route_key").isNotNull())

@@ -401,11 +401,12 @@ def shared_feed_rows(orders: DataFrame, details: DataFrame, skus: DataFrame, pro
     """Rows of the overseas, YM and TT feeds over one window, from one scan of each order table.
 
     Each order is flagged with every feed's rule and scope.  Profit and SKU rows are
-    reduced to distinct rows with their repeat counts, joined once, and each line is
-    fanned out per feed: once for the overseas feed (which reads distinct rows) and
-    repeat-count times for the YM and TT feeds (which read every row).  The YM feed
-    keeps only lines with a profit row, a detail and a SKU row, and drops the profit
-    sentinel.  The result equals the union of the three feeds' rows by name.
+    reduced to distinct rows with their repeat counts, joined once, and each line gives
+    one row per feed.  The overseas feed reads distinct rows.  In the YM and TT feeds,
+    which read every row, one row stands for all copies of a line and holds their whole
+    quantity, so copies are never written out.  The YM feed keeps only lines with a profit
+    row, a detail and a SKU row, and drops the profit sentinel.  Quantities add up to those
+    of the union of the three feeds by name.
     """
     ov = overseas_scope(wdim).select("warehouse_id", F.col("warehouse_label").alias("_ov_label"),
                                      F.lit(True).alias("_in_ov"))
@@ -439,15 +440,15 @@ def shared_feed_rows(orders: DataFrame, details: DataFrame, skus: DataFrame, pro
         F.struct(F.lit("main").alias("feed"), F.when(F.col("_is_main"), F.lit(1)).alias("n")),
         F.struct(F.lit("ym").alias("feed"), F.when(ym_ok, F.col("_np") * F.col("_nk")).alias("n")),
         F.struct(F.lit("tt").alias("feed"), F.when(F.col("_is_tt"), all_rows).alias("n")))
-    fanned = (lines.withColumn("_c", F.explode(F.filter(copies, lambda c: c["n"].isNotNull())))
-              .withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col("_c.n").cast("int")))))
+    fanned = lines.withColumn("_c", F.explode(F.filter(copies, lambda c: c["n"].isNotNull())))
+    quantity = F.col("quantity") * F.col("_c.n")
     feed = F.col("_c.feed")
     total = F.coalesce(numtext_money("total_price"), F.lit(0).cast("decimal(18,4)"))
     effective = profit_rate(effective_profit("true_shipping_fee", "actual_profit", "profit"), total)
     return fanned.select(
         feed.alias("feed"), F.to_date("payment_time").alias("pay_date"), "order_id", "sku", "ship_country",
         F.when(feed == "main", F.col("_ov_label")).when(feed == "ym", F.col("_ym_label")).alias("warehouse"),
-        F.when(feed != "ym", F.col("quantity")).alias("quantity"),
-        F.when(feed == "ym", F.col("quantity")).alias("sku_quantity"),
+        F.when(feed != "ym", quantity).alias("quantity"),
+        F.when(feed == "ym", quantity).alias("sku_quantity"),
         F.when(feed == "main", effective).otherwise(preferred_rate("actual_rate", "estimated_rate"))
         .alias("profit_rate"))

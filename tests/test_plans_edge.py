@@ -190,8 +190,13 @@ def test_shared_feed_plan_equals_the_union_of_the_three_feeds(spark, data_dir):
     from sellerlake import jobs
     from sellerlake.sources.tables import Tables
     t = Tables(spark, f"{data_dir}/odd")
-    shared = jobs.feed_rows(t)
-    separate = sales.feed_rows(jobs.overseas_lines(t), jobs.ym_lines(t), jobs.tt_lines(t))
+
+    def whole(rows):  # one shared row stands for all copies of a line
+        keys = [c for c in rows.columns if "quantity" not in c]
+        return rows.groupBy(*keys).agg(F.sum("quantity").cast("bigint"), F.sum("sku_quantity").cast("bigint"))
+
+    shared = whole(jobs.feed_rows(t))
+    separate = whole(sales.feed_rows(jobs.overseas_lines(t), jobs.ym_lines(t), jobs.tt_lines(t)))
     assert shared.exceptAll(separate).count() == 0 and separate.exceptAll(shared).count() == 0
 
 
@@ -315,3 +320,30 @@ def test_clearance_days_sum_per_account_then_max_per_name(spark):
            enrichment.clearance_days(listings, periods, accounts, "2024-06-01", "2024-07-01").collect()}
     assert got == {("shop德国", "L1"): ("in clearance", 16, "F 15--20"),
                    (None, "L9"): ("not in clearance", 0, "A 0")}
+
+
+def test_copies_of_order_rows_multiply_without_being_written_out(spark, data_dir):
+    from sellerlake import jobs
+    from sellerlake.sources.tables import Tables
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    line = jobs.tt_lines(t).where("sku_quantity > 0").select("order_id").first()
+    few = lambda df: df.where(F.col("order_id") == line.order_id)
+    order, details = few(t.shop_orders).limit(1), few(t.order_details)
+    skus = t.order_skus.join(details.select(F.col("id").alias("order_detail_id")), "order_detail_id", "left_semi")
+    args = (jobs.dimensions.warehouse_dim(t.warehouses), t.warehouses, "2000-01-01", "2100-01-01")
+    total = lambda p, k: (orders.shared_feed_rows(order, details, k, p, *args).where("feed = 'tt'")
+                          .agg(F.sum("quantity"), F.count("*")).first())
+    many = spark.range(60_000).select(F.col("id").alias("copy"))
+    once = total(few(t.order_profit), skus.select(t.order_skus.columns))
+    often = total(few(t.order_profit).crossJoin(many).drop("copy"),
+                  skus.select(t.order_skus.columns).crossJoin(many).drop("copy"))
+    assert tuple(often) == (once[0] * 60_000 ** 2, once[1])
+
+
+def test_lead_time_matrix_has_a_column_for_weeks_of_unrouted_shipments(spark):
+    day = dt.datetime
+    rows = [("DE", "sea", "1", day(2024, 1, 2), day(2024, 1, 9)), (None, None, None, day(2024, 3, 5), None)]
+    wide = enrichment.lead_time_matrix(spark.createDataFrame(
+        rows, "site string, ship_mode string, order_type string, purchase_time timestamp_ntz, dispatch_time timestamp_ntz"))
+    assert len(wide.columns) == 3
+    assert [sorted(r[1:], key=str) for r in wide.collect()] == [[7, None]]

@@ -106,7 +106,7 @@ def test_export_round_trip_keeps_nulls_blanks_and_chinese(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     report = spark.createDataFrame(
         [(dt.date(2024, 1, 1), "SKU 1 ", "美国", 3, "2024-01"), (dt.date(2024, 1, 2), "", None, 0, "2024-01"),
-         (dt.date(2024, 1, 3), 'q"x,y', "DE", None, None)],
+         (dt.date(2024, 1, 3), 'q"x,y', "DE", None, None), (dt.date(2024, 1, 4), 'two\nlines\\', 'a\\"b"\r\nc', 1, "\\")],
         "pay_date date, sku string, ship_country string, units bigint, month string")
     targets = files.export_by_extension(report, os.path.join(folder, "report"))
     assert set(targets) == {"csv", "parquet"}
@@ -125,11 +125,12 @@ def test_import_quarantines_unparsable_rows(spark):
     with open(os.path.join(path, "part-0.txt"), "w", encoding="utf-8") as fh:
         fh.write("order id\taccount_id\ttotal_price\n")
         fh.write("O1\t5\t1.5\nO2\tnot-a-number\t2\n\t7\t3\nO4\t\t4\n")
+        fh.write('"O\n5"\t5\t5\nO6\t6\t6\tsurplus\n')
     schema = SCHEMAS["shop_orders"]
     wanted = type(schema)([f for f in schema.fields if f.name in ("order_id", "account_id", "total_price")])
     valid, bad = files.import_text_files(spark, [path], wanted, required=("order_id",))
-    assert sorted(r.order_id for r in valid.collect()) == ["O1", "O4"]
-    assert sorted(r.raw_line for r in bad.collect()) == [",7,3", "O2,not-a-number,2"]
+    assert sorted(r.order_id for r in valid.collect()) == ["O\n5", "O1", "O4"]
+    assert sorted(r.raw_line for r in bad.collect()) == ["\t7\t3", "O2\tnot-a-number\t2", "O6\t6\t6\tsurplus"]
     with pytest.raises(ValueError):
         files.read_text_table(spark, os.path.join(folder, "orders.json"))
 
@@ -266,3 +267,11 @@ def test_landing_takes_every_shard_and_keeps_none_of_an_earlier_one(spark, data_
         if start > "2023-01-01":
             due = due.where("shard <> 'y2024'")  # that year's shard can't hold the window
         assert land_orders(spark, orders, children, shards, start, end, folder).count() == due.count()
+
+
+def test_a_named_store_is_used_again(spark, data_dir):
+    from sellerlake import jobs
+    from sellerlake.session import run_database
+    database = run_database(spark, "kept_results")
+    first, second = (jobs.run_period_result_cache(spark, f"{data_dir}/sf0.001", database) for _ in range(2))
+    assert first.inputFiles() and sorted(first.inputFiles()) == sorted(second.inputFiles())
