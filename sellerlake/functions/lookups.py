@@ -76,6 +76,19 @@ COUNTRY_CODE_ALIASES = {
     "UK": "GB", "SP": "ES", "CS": "CZ", "ZH": "CN", "PO": "PL", "ST": "SA",
 }
 
+# Country codes to Chinese country names, older codes beside the ISO ones.
+COUNTRY_NAMES = {
+    "US": "美国", "IT": "意大利", "SP": "西班牙", "FR": "法国", "DE": "德国", "UK": "英国", "JP": "日本", "CA": "加拿大",
+    "MX": "墨西哥", "AU": "澳大利亚", "IN": "印度", "AE": "阿联酋", "SG": "新加坡", "NL": "荷兰", "BR": "巴西", "SA": "沙特",
+    "SE": "瑞典", "PL": "波兰", "TR": "土耳其", "ZH": "中国", "VN": "越南", "UY": "乌拉圭", "TH": "泰国", "RU": "俄罗斯",
+    "PH": "菲律宾", "PE": "秘鲁", "MY": "马来西亚", "ID": "印度尼西亚", "GB": "英国", "ES": "西班牙", "CZ": "捷克",
+    "CS": "捷克", "CN": "中国", "CL": "智利", "BE": "比利时", "AR": "阿根廷", "AQ": "南极", "CO": "哥伦比亚", "DB": "迪拜",
+    "PO": "波兰", "ST": "沙特", "AT": "奥地利", "IE": "爱尔兰", "BG": "保加利亚", "SK": "斯洛伐克", "RO": "罗马尼亚",
+    "CY": "塞浦路斯", "HU": "匈牙利", "NO": "挪威", "PT": "葡萄牙", "CH": "瑞士", "SI": "斯洛文尼亚", "LU": "卢森堡",
+    "HR": "克罗地亚", "GR": "希腊", "MT": "马耳他", "FI": "芬兰", "LV": "拉脱维亚", "DK": "丹麦", "NZ": "新西兰",
+    "EE": "爱沙尼亚", "GG": "大件云仓(美国,欧洲)",
+}
+
 # English ship-country names to market codes for the TT market feed; any other name drops the order.
 SHIP_NAME_MARKETS = {
     "United States": "us", "Russian Federation": "ru", "Mexico": "mx",

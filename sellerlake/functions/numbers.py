@@ -54,6 +54,12 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator != 0, numerator.cast("double") / denominator.cast("double"))
 
 
+def whole_count(c: Column | str) -> Column:
+    """A count held as text, rounded up; blank, null, bad text or a value below 1 becomes 1."""
+    number = F.ceil(F.trim(_col(c)).try_cast("decimal(38,18)")).try_cast("bigint")
+    return F.when(number >= 1, number).otherwise(F.lit(1).cast("bigint"))
+
+
 def count_or_one(c: Column | str) -> Column:
     """A minimum-order style count held as text: 0, blank, null, '无' or bad text becomes 1."""
     v = numtext_long(c)

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from sellerlake.functions.codes import canonical_country_code
 from sellerlake.functions.dates import carry_month_date, day_spine, iso_week_label, month_spine
 from sellerlake.functions.text import split_listing_identifier
-from sellerlake.plans import (compliance, defaults as D, dimensions, enrichment, inventory, maintenance, orders, sales,
-                              validation)
+from sellerlake.plans import (compliance, defaults as D, dimensions, enrichment, inventory, maintenance, orders,
+                              purchasing, sales, validation)
 from sellerlake.session import run_database, run_folder
 from sellerlake.sources import files, store
 from sellerlake.sources.shards import land_orders
 from sellerlake.sources.tables import SCHEMAS, Tables, table_path
 from sellerlake.streaming import jobs as streams
 
-INPUT_TABLES = list(SCHEMAS)
+#: Tables of a full load; the weekly stock history is kept apart.
+INPUT_TABLES = [name for name in SCHEMAS if name != "stock_snapshots"]
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -430,3 +431,24 @@ def run_fbm_order_profit_attribution(spark: SparkSession, tables_dir: str) -> Da
     rows = lines.select("order_id", "account_name_eu", "seller_sku", "asin", F.to_date("purchase_time").alias("day"),
                         F.col("quantity").cast("bigint").alias("quantity"))
     return enrichment.order_profit_attribution(rows, t.profit_ledger, ledger_order=("FBM", "FBA"))
+
+
+def run_warehouse_stock_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.warehouse_stock_ageing(_t(spark, tables_dir).stock_snapshots, D.AS_OF, D.OWNER_ID)
+
+
+def run_stock_compliance_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return compliance.stock_compliance_exposure(t.stock_levels, t.warehouses, t.products, t.registrations, t.sku_risks)
+
+
+def run_infringing_listing_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return compliance.infringing_listing_sales(t.shop_orders, t.order_details, t.order_skus, t.sku_risks, D.AS_OF)
+
+
+def run_purchase_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    daily = sales.high_margin_daily_sales(feed_rows(t), D.AS_OF - dt.timedelta(days=30), D.AS_OF)
+    value = inventory.four_stage_stock_value(t.stock_levels, t.warehouses, t.products)
+    return purchasing.purchase_plan(daily, value, t.products, D.AS_OF)

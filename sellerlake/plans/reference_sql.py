@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from sellerlake.functions.lookups import SHIP_NAMES_EUROPE
+from sellerlake.functions.lookups import COUNTRY_NAMES, SHIP_NAMES_EUROPE, STOCK_MARKET_TO_SALES_MARKET
 from sellerlake.plans import defaults as D
 
 START, END, AS_OF = D.START.isoformat(), D.END.isoformat(), D.AS_OF.isoformat()
@@ -747,6 +747,91 @@ fbm_rows AS (
 SELECT * FROM attr"""
 
 
+WAREHOUSE_STOCK_AGEING_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT sku, warehouse_id, snapshot_time, greatest(available_stock, 0) AS n FROM stock_snapshots
+  WHERE cargo_owner_id = {D.OWNER_ID} AND snapshot_time < TIMESTAMP '{AS_OF}' AND available_stock IS NOT NULL),
+a AS (
+  SELECT *, greatest(n - COALESCE(lag(n) OVER w, 0), 0) AS came,
+         greatest(COALESCE(lag(n) OVER w, 0) - n, 0) AS went
+  FROM c WINDOW w AS (PARTITION BY sku, warehouse_id ORDER BY snapshot_time)),
+-- Units are numbered as they arrive; those numbered up to all that ever left are gone.
+r AS (
+  SELECT *, sum(came) OVER (PARTITION BY sku, warehouse_id ORDER BY snapshot_time) AS last_unit,
+         sum(went) OVER (PARTITION BY sku, warehouse_id) AS gone FROM a)
+SELECT sku, warehouse_id, CAST(date_diff('day', CAST(snapshot_time AS DATE), DATE '{AS_OF}') AS INTEGER) AS age_days,
+       CAST(sum(last_unit - greatest(last_unit - came, gone)) AS BIGINT) AS units
+FROM r WHERE last_unit > greatest(last_unit - came, gone) GROUP BY ALL"""
+
+STOCK_COMPLIANCE_EXPOSURE_SQL = f"""
+WITH {REGISTRATIONS_CTE}, {INFRINGEMENT_CTE}, {PROHIBITION_CTE}, {PRICE_CTE},
+held AS (
+  SELECT {clean_sku('s.sku')} AS sku,
+         CASE w.country WHEN '捷克' THEN '德国' WHEN '澳大利亚' THEN '澳洲' ELSE w.country END AS country,
+         CAST(sum(s.available_stock) AS BIGINT) AS units
+  FROM stock_levels s JOIN warehouses w ON s.warehouse_id = w.id AND w.registry = 'main'
+  WHERE s.available_stock > 0 AND w.country IS NOT NULL GROUP BY ALL)
+SELECT h.sku, h.country, h.units, h.units * CAST(COALESCE(p.price, 40) AS DOUBLE) AS stock_value, r.status_label,
+       r.reg_result, i.inf_info, i.inf_reason, g.global_flag, b.ban_info
+FROM held h LEFT JOIN price40 p ON h.sku = p.sku
+LEFT JOIN reg r ON h.sku = r.sku AND h.country = r.country
+  AND r.forwarder = {_case_text('h.country', FORWARDERS, 'NULL')}
+LEFT JOIN inf_sc i ON h.sku = i.sku AND h.country = i.country LEFT JOIN inf_g g ON h.sku = g.sku
+LEFT JOIN ban b ON h.sku = b.sku
+WHERE h.sku <> '' AND (r.status_label = '注册失败' OR i.inf_info IS NOT NULL OR g.global_flag IS NOT NULL
+                       OR b.ban_info IS NOT NULL)"""
+
+
+def canonical_country(col: str) -> str:
+    up = f"upper(regexp_replace({col}, '^{WS}+|{WS}+$', '', 'g'))"
+    aliases = {"EAST": "US", "SYD": "AU", "UK": "GB", "SP": "ES", "CS": "CZ", "ZH": "CN", "PO": "PL", "ST": "SA"}
+    return f"nullif({_case_text(up, aliases, up)}, '')"
+
+
+INFRINGING_LISTING_SALES_SQL = f"""
+WITH rec AS (
+  SELECT {clean_sku('sku')} AS sku, {canonical_country('scope_code')} AS code, CAST({GRADE} AS INTEGER) AS grade
+  FROM sku_risks WHERE record_type = 'infringement' AND is_del = 0 AND risk_grade IN ('III', 'IV', 'V')),
+sold AS (
+  SELECT row_number() OVER () AS line, o.order_id, o.account_id, d.seller_sku, {clean_sku('k.sku')} AS sku,
+         {canonical_country('o.ship_country')} AS country_code, COALESCE(k.quantity, 0) AS quantity
+  FROM shop_orders o JOIN order_details d ON o.order_id = d.order_id
+  JOIN (SELECT DISTINCT order_detail_id, sku, quantity, sales_status FROM order_skus) k ON k.order_detail_id = d.id
+  WHERE o.purchase_time >= TIMESTAMP '{VEL_LO}' AND o.purchase_time < TIMESTAMP '{AS_OF}' AND o.order_status <> 80),
+hit AS (
+  SELECT s.line, max(r.grade) AS grade, bool_or(r.code = 'WD') AS worldwide
+  FROM sold s JOIN rec r ON s.sku = r.sku AND (r.code = 'WD' OR r.code = s.country_code) WHERE s.sku <> '' GROUP BY s.line)
+SELECT account_id, seller_sku, sku, country_code,
+       {_case_text('country_code', COUNTRY_NAMES, 'NULL')} AS country_name, CAST(sum(quantity) AS BIGINT) AS units,
+       count(DISTINCT order_id) AS orders, max(grade) AS max_grade, bool_or(worldwide) AS worldwide
+FROM sold JOIN hit USING (line) GROUP BY account_id, seller_sku, sku, country_code"""
+
+
+def whole_count(col: str) -> str:
+    return f"greatest(COALESCE(ceil(TRY_CAST(trim({col}) AS DECIMAL(38,18))), 1), 1)"
+
+
+PURCHASE_PLAN_SQL = f"""
+WITH {ALL_FEEDS}, {high_margin_cte(VEL_LO, AS_OF)}, {FOUR_STAGE_CTE},
+top AS (
+  SELECT sku, market, sum(units) AS units
+  FROM (SELECT *, row_number() OVER (PARTITION BY sku, market ORDER BY pay_date DESC) AS rk FROM hm)
+  WHERE rk <= 7 AND sku IS NOT NULL GROUP BY ALL),
+stock AS (
+  SELECT sku, {_case_text('market', STOCK_MARKET_TO_SALES_MARKET, 'market')} AS market, sum(total_units) AS units
+  FROM fsv GROUP BY ALL),
+need AS (
+  SELECT t.sku, CAST(sum(greatest(ceil(CAST(t.units * 90 - COALESCE(s.units, 0) * 7 AS DOUBLE) / 7), 0)) AS BIGINT) AS need_qty
+  FROM top t LEFT JOIN stock s ON t.sku = s.sku AND t.market = s.market GROUP BY t.sku),
+terms AS (
+  SELECT n.sku, p.supplier_code, n.need_qty, CAST({whole_count('p.starting_qty')} AS BIGINT) AS min_order,
+         CAST({whole_count('p.inside_number')} AS BIGINT) AS carton_qty,
+         CAST(COALESCE(nullif(p.last_price, 0), 40) AS DOUBLE) AS price
+  FROM need n LEFT JOIN products p ON n.sku = p.sku WHERE n.need_qty > 0)
+SELECT sku, supplier_code, need_qty, min_order, carton_qty, order_qty, order_qty * price AS order_value
+FROM (SELECT *, CAST(ceil(greatest(need_qty, min_order) / carton_qty) * carton_qty AS BIGINT) AS order_qty FROM terms)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL (default parameters)."""
     return {
@@ -801,6 +886,10 @@ def reference_sql() -> dict[str, str]:
         "sharded_order_landing": SHARDED_ORDER_LANDING_SQL,
         "order_input_validation": ORDER_INPUT_VALIDATION_SQL,
         "table_facts": TABLE_FACTS_SQL,
+        "warehouse_stock_ageing": WAREHOUSE_STOCK_AGEING_SQL,
+        "stock_compliance_exposure": STOCK_COMPLIANCE_EXPOSURE_SQL,
+        "infringing_listing_sales": INFRINGING_LISTING_SALES_SQL,
+        "purchase_plan": PURCHASE_PLAN_SQL,
         "fbm_listing_sales": FBM_LISTING_SALES_SQL,
         "stock_cover_days": STOCK_COVER_DAYS_SQL,
         "route_week_lead_times": ROUTE_WEEK_LEAD_TIMES_SQL,

@@ -49,6 +49,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("sku", _S), ("warehouse_id", _L), ("cargo_owner_id", _L), ("available_stock", _L),
         ("destination_warehouse", _S), ("purchase_in_transit", _L), ("hub_stock", _L),
         ("overseas_in_transit", _L), ("overseas_stock", _L), ("snapshot_time", _TS)),
+    "stock_snapshots": _schema(
+        ("sku", _S), ("warehouse_id", _L), ("cargo_owner_id", _L), ("snapshot_time", _TS), ("available_stock", _L)),
     "audit_requests": _schema(("request_no", _L), ("sku", _S), ("site", _S), ("note", _S)),
     "registrations": _schema(
         ("reg_id", _L), ("sku", _S), ("country_code", _S), ("company", _S), ("message", _S), ("remarks", _S),

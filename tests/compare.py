@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["shop_orders", "order_details", "order_skus", "order_profit", "profit_ledger", "warehouses", "accounts",
-          "products", "stock_levels", "audit_requests", "registrations", "sku_risks"]
+          "products", "stock_levels", "stock_snapshots", "audit_requests", "registrations", "sku_risks"]
 
 
 def duckdb_views(tables_dir: str) -> duckdb.DuckDBPyConnection:

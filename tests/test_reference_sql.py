@@ -38,6 +38,9 @@ RUNNERS = {
     "order_line_stream": jobs.run_order_line_stream, "ym_monthly_backfill": jobs.run_ym_monthly_backfill,
     "tt_order_refresh": jobs.run_tt_order_refresh, "sharded_order_landing": jobs.run_sharded_order_landing,
     "order_input_validation": jobs.run_order_input_validation, "table_facts": jobs.run_table_facts,
+    "warehouse_stock_ageing": jobs.run_warehouse_stock_ageing,
+    "stock_compliance_exposure": jobs.run_stock_compliance_exposure,
+    "infringing_listing_sales": jobs.run_infringing_listing_sales, "purchase_plan": jobs.run_purchase_plan,
     "fbm_listing_sales": jobs.run_fbm_listing_sales, "stock_cover_days": jobs.run_stock_cover_days,
     "route_week_lead_times": jobs.run_route_week_lead_times,
     "fbm_order_profit_attribution": jobs.run_fbm_order_profit_attribution,
