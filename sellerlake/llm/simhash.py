@@ -36,7 +36,7 @@ def _majority(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     # Bits are added up in bytes, in stretches too short to overflow them, and then by document.
     cuts = np.unique(np.concatenate([first[some], np.arange(0, len(hashes), 255)]))
     bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    counts = np.add.reduceat(bits, cuts, axis=0).astype(np.int64)
+    counts = np.add.reduceat(bits, cuts, axis=0, dtype=np.uint8).astype(np.int64)
     counts = np.add.reduceat(counts, np.searchsorted(cuts, first[some]), axis=0)
     major = counts * 2 > np.diff(first)[some][:, None]
     out[some] = np.packbits(major, axis=1, bitorder="little").view("<u8")[:, 0]

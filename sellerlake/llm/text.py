@@ -164,13 +164,17 @@ def map_texts(docs: DataFrame, text_col: str, work: Callable[[], Callable[[pa.Re
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each = None
-        for batch in batches:
-            for part in slices(batch, text_col):
-                each = each or work()
-                out = each(part)
-                if out is not None:
-                    yield out
+        each = batch = part = out = None
+        try:
+            for batch in batches:
+                for part in slices(batch, text_col, slice_bytes):
+                    each = each or work()
+                    out = each(part)
+                    if out is not None:
+                        yield out
+        finally:
+            each = batch = part = out = None
+            release_memory()
 
     return docs.mapInArrow(task, schema)
 
