@@ -96,15 +96,15 @@ def _walk(links: np.ndarray, vectors: np.ndarray, queries: np.ndarray, start: np
     return np.take_along_axis(np.where(np.isfinite(near), nodes, -1), best, 1)
 
 
-def search_graph(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """For each query the BEAM nodes found nearest, best first; -1 behind the last."""
+def search_graph(layers: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, beam: int = BEAM) -> np.ndarray:
+    """For each query the ``beam`` nodes found nearest, best first; -1 behind the last."""
     start = np.zeros((len(queries), 1), np.int64)
     for links in reversed(layers[1:]):
         found = _walk(links, vectors[:len(links)], queries, start, 2 * STEP)
         start = np.where(found >= 0, found, found[:, :1])[:, :STEP]
         start = np.where(np.arange(STEP) == 0, start, np.where(start == start[:, :1], -1, start))
         start = np.where(start < 0, start[:, :1], start)
-    return _walk(layers[0], vectors, queries, start[:, :1] if len(layers) > 1 else start, BEAM)
+    return _walk(layers[0], vectors, queries, start[:, :1] if len(layers) > 1 else start, beam)
 
 
 def _usable(vector: Column) -> Column:
@@ -168,7 +168,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
             layers = [np.frombuffer(b, np.int32).reshape(-1, 2 * LINKS) for b in row["layers"]]
             asked = np.array([q["vector"] for q in row["queries"]], np.float32)
             out = []
-            for query, vector, found in zip(row["queries"], asked, search_graph(layers, vectors, asked)):
+            for query, vector, found in zip(row["queries"], asked, search_graph(layers, vectors, asked, max(BEAM, 2 * k))):
                 found = found[found >= 0]
                 scores = vectors[found].astype(np.float64) @ vector.astype(np.float64)
                 all_ = sorted((-s, i) for s, n in zip(scores.tolist(), found.tolist()) for i in row["ids"][n] if i != query["id"])
