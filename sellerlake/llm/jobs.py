@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.llm import chat, mixing, neighbours, pieces, quality, repeats, simhash, suffix_tree, suffixes, token_counts
+from sellerlake.llm import (chat, mixing, neighbours, pieces, quality, repeats, search, simhash, suffix_tree, suffixes, token_counts,
+                            whitening)
 
 SOURCE_WEIGHTS = [3, 1, 2]
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -86,3 +87,14 @@ def run_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_chat_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as one text with legal turns, and what the repair cost."""
     return chat.format_chats(read_table(spark, tables_dir, "conversations"))
+
+
+def run_ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item, to find where benchmark text has leaked."""
+    index = search.build_index(read_table(spark, tables_dir, "documents"))
+    return search.search(index, read_table(spark, tables_dir, "benchmark"), k=50)
+
+
+def run_whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest components of every vector, uncorrelated and of unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=4)

@@ -60,9 +60,9 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)])
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Words (runs of bytes other than white space) of the documents that ``bounds`` marks in ``data``."""
-    inside = ~_BREAKS[data]
+def split_words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = _BREAKS) -> Words:
+    """Words (runs of bytes other than ``breaks``, white space) of the documents that ``bounds`` marks in ``data``."""
+    inside = ~breaks[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
