@@ -28,7 +28,7 @@ from sellerlake.session import run_folder
 #: Documents that a block covers.
 BLOCK_DOCS = 1024
 #: Text bytes of a shard, about; a longer document is a shard of its own.
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 16 << 20
 #: Queries that a task searches in a shard.
 QUERY_BLOCK = 256
 
@@ -47,7 +47,8 @@ def _count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     codes, terms = encode(words)
     lengths = np.diff(first)
     pairs, counts = np.unique(np.repeat(np.arange(len(texts)), lengths) * max(1, len(terms)) + codes, return_counts=True)
-    return lengths, pairs // max(1, len(terms)), pairs % max(1, len(terms)), counts, terms
+    text, code = np.divmod(pairs, max(1, len(terms)))
+    return lengths, text.astype(np.int32), code.astype(np.int32), counts.astype(np.int32), terms
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -73,7 +74,7 @@ def pack_shard(shard: int, ids: np.ndarray, parts: list[tuple]) -> Iterator[pa.R
     begins = np.cumsum([0, *(len(p[0]) for p in parts)])
     term = np.concatenate([codes[a + p[2]] for a, p in zip(starts, parts)])
     doc = np.concatenate([place[a + p[1]] for a, p in zip(begins, parts)])
-    counts = np.concatenate([p[3] for p in parts])
+    counts = np.concatenate([p[3] for p in parts]).astype(np.int64)
     if not len(term):
         return
     order = np.argsort(term * len(ids) + doc)
@@ -217,11 +218,13 @@ def search(index: DataFrame, queries: DataFrame, k: int = 50, id_col: str = "ite
     asked = queries.select(F.col(id_col).alias("query"), F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term")
                            ).select("query", F.col("term").cast("binary").alias("term")).distinct()
     blocks = max(1, math.ceil(asked.select("query").distinct().count() / QUERY_BLOCK))
-    wanted = (asked.groupBy("term", F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"))
-              .agg(F.collect_list(F.struct("query")).alias("queries")))
     weight = F.floor(1000 * F.log(F.lit(2.0 * documents + 2) / (2 * F.sum("df") + 1))).alias("weight")
     weights = index.join(asked.select("term").distinct(), "term", "left_semi").groupBy("term").agg(weight)
-    lists = (index.select("shard", "term", "blocks", "postings").join(wanted.join(weights, "term"), "term")
+    wanted = (asked.groupBy("term", F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"))
+              .agg(F.collect_list(F.struct("query")).alias("queries")).join(weights, "term"))
+    folder = run_folder(index.sparkSession, "search-terms")  # once stored, Spark knows if the table is small enough to broadcast
+    wanted.write.parquet(folder)
+    lists = (index.select("shard", "term", "blocks", "postings").join(index.sparkSession.read.parquet(folder), "term")
              .select("block", "shard", "weight", "blocks", "postings", "queries"))
     members = shards.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"), "shard", "ids", "lengths")
     kind = queries.schema[id_col].dataType
