@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerlake.llm.html_blocks import Block, leaf_blocks
+from sellerlake.llm.tables import sample_rows
 from sellerlake.llm.text import map_texts
 
 #: Labelled pages that the weights are fitted on, at most, and blocks taken from each.
@@ -114,8 +115,8 @@ def train(labelled: DataFrame, html_col: str = "html", text_col: str = "text", p
     and their features; the driver gets those of the chosen pages, TRAINING_BLOCKS of each at
     most, and fits the weights.  Rows without a page or a text are left out.
     """
-    chosen = (labelled.select(F.col(html_col).alias("html"), F.col(text_col).alias("text")).dropna()
-              .orderBy(F.xxhash64("html", "text"), "html").limit(pages))
+    known = labelled.select(F.col(html_col).alias("html"), F.col(text_col).alias("text")).dropna()
+    chosen = sample_rows(known, ["html", "text"], pages)
 
     def work():
         def each(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -59,3 +59,15 @@ def map_with_few(df: DataFrame, key: str, found: DataFrame, text_col: str, work:
                .select(*df.columns, F.lit(None).cast("bigint").alias(hashed), values))
     same = tagged.withColumn(values, F.lit(None).cast(found.schema[values].dataType))
     return map_texts(changed.unionByName(same), text_col, rest, schema, slice_bytes)
+
+
+def sample_rows(df: DataFrame, columns: list[str], rows: int) -> DataFrame:
+    """At most ``rows`` rows that differ in ``columns``, the same ones in every run.
+
+    A row's hash decides, so copies count once.  Only about eight times as many rows as asked
+    for reach the sort, whatever the size of ``df``.
+    """
+    order = free_name(df, "order")
+    share = min(1.0, 8 * rows / max(1, df.count()))
+    return (df.withColumn(order, F.xxhash64(*columns)).where(F.pmod(order, F.lit(1 << 30)) < int(share * (1 << 30)))
+            .dropDuplicates([order]).orderBy(order).limit(rows).drop(order))
