@@ -318,8 +318,7 @@ def run_ym_monthly_backfill(spark: SparkSession, tables_dir: str, database: str
         return orders.ym_order_lines(t.shop_orders, t.order_details, t.order_skus, t.order_profit, wdim, s, e) \
             .select(*cols)
 
-    maintenance.backfill_by_month(spark, name, feed, D.FIRST_MONTH, D.LAST_MONTH, "purchase_time",
-                                  progress_table=f"{db}.ym_progress")
+    maintenance.backfill_by_month(spark, name, feed, D.FIRST_MONTH, D.LAST_MONTH, "purchase_time")
     return spark.table(name).select(*cols)
 
 

@@ -3,7 +3,7 @@
 * ``refresh_overseas_days`` recomputes overseas order lines for a payment window and
   replaces exactly those days of the store (emptied days are dropped).
 * ``backfill_by_month`` loads a purchase-date feed month by month into a pay-date
-  store without erasing rows that other windows own, and resumes after a stop.
+  store, replaces each month wherever its orders were paid, and resumes after a stop.
 * ``refresh_ship_window`` does the same for a ship-date feed.
 * ``cached_period_result`` reuses a stored result keyed by both window bounds.
 * ``store_snapshot`` keeps one copy of a result per run date in one table.
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.sources import store
+from sellerlake.sources.versions import Store
 
 
 def _date(d) -> dt.date:
@@ -51,26 +52,26 @@ def month_windows(first_month, last_month) -> list[tuple[dt.date, dt.date]]:
 
 
 def backfill_by_month(spark: SparkSession, table: str, feed: Callable[[dt.date, dt.date], DataFrame],
-                      first_month, last_month, window_col: str, progress_table: str | None = None,
-                      run_id: str | None = None) -> DataFrame:
-    """Run ``feed(s, e)`` for each calendar month and merge it into the pay-date store ``table``.
-
-    In each touched pay-date partition, stored rows whose ``window_col`` lies outside
-    the month stay; the rest are replaced.  With ``progress_table``, finished months
-    are recorded under ``run_id`` and skipped when the run is resumed.
+                      first_month, last_month, window_col: str) -> DataFrame:
+    """Run ``feed(s, e)`` for each calendar month and make the pay-date store ``table`` hold its rows.
+
+    The store is divided by the month of ``window_col``, and within it by pay date.  A month's
+    load replaces all stored rows of that month, on whatever days they were paid, and touches
+    no other row; a store divided otherwise is rewritten once.  Finished months are noted in
+    the same step, so a run over the same months resumes behind the last one after a stop; a
+    completed run starts afresh the next time.
     """
-    run = run_id or f"{_date(first_month):%Y-%m}..{_date(last_month):%Y-%m}"
-    done: set[str] = set()
-    if progress_table and store.table_exists(spark, progress_table):
-        done = {r[0] for r in spark.table(progress_table).where(F.col("run_id") == run).select("month").collect()}
-    for s, e in month_windows(first_month, last_month):
-        label = f"{s:%Y-%m}"
-        if label in done:
-            continue
-        store.replace_window(spark, table, feed(s, e), "pay_date", window_col, s, e)
-        if progress_table:
-            marker = spark.range(1).select(F.lit(run).alias("run_id"), F.lit(label).alias("month"))
-            store.append_by_name(spark, marker, progress_table)
+    month, formula = "_month", f"date_format(`{window_col}`, 'yyyy-MM')"
+    target = Store(spark, table, month, formula, also_by=["pay_date"])
+    if target.formula != formula:
+        target.replace_all(target.rows(), part=month, formula=formula, also_by=["pay_date"])
+    run = f"{_date(first_month):%Y-%m}..{_date(last_month):%Y-%m}"
+    done = target.note["done"] if target.note and target.note["run"] == run else []
+    windows = [(f"{s:%Y-%m}", s, e) for s, e in month_windows(first_month, last_month)]
+    for label, s, e in windows:
+        if label not in done:
+            done = [*done, label]
+            target.replace(feed(s, e), parts=[label], note={"run": run, "done": done} if len(done) < len(windows) else None)
     return spark.table(table)
 
 

@@ -39,7 +39,7 @@ def test_refresh_replaces_window_days_and_drops_emptied_ones(spark):
     maintenance.refresh_overseas_days(spark, name, second, d(2024, 1, 2), d(2024, 1, 10))
     once = rows(spark.table(name), "pay_date", "order_id")
     assert once == [(d(2024, 1, 1), "a"), (d(2024, 1, 3), "n"), (d(2024, 1, 5), "c2")]
-    assert "2024-01-02" not in store.partition_values(spark, name, "pay_date")
+    assert "2024-01-02" not in store.stored_days(spark, name)
     maintenance.refresh_overseas_days(spark, name, second, d(2024, 1, 2), d(2024, 1, 10))
     assert rows(spark.table(name), "pay_date", "order_id") == once
 
@@ -55,14 +55,48 @@ def test_month_backfill_keeps_rows_across_month_boundaries(spark):
         return all_rows.where((F.col("t") >= F.lit(s).cast("timestamp_ntz")) & (F.col("t") < F.lit(e).cast(
             "timestamp_ntz")))
 
-    maintenance.backfill_by_month(spark, name, feed, dt.date(2024, 1, 1), dt.date(2024, 2, 1), "t",
-                                  progress_table=f"{db}.progress")
+    maintenance.backfill_by_month(spark, name, feed, dt.date(2024, 1, 1), dt.date(2024, 2, 1), "t")
     assert rows(spark.table(name), "order_id") == [("feb",), ("jan",)]
     maintenance.backfill_by_month(spark, name, feed, dt.date(2024, 2, 1), dt.date(2024, 2, 1), "t")
     assert rows(spark.table(name), "order_id") == [("feb",), ("jan",)]
-    resumed = maintenance.backfill_by_month(spark, name, feed, dt.date(2024, 1, 1), dt.date(2024, 2, 1), "t",
-                                            progress_table=f"{db}.progress")
-    assert rows(resumed, "order_id") == [("feb",), ("jan",)]
+
+
+def month_feed(spark, data, calls=None, stop_at=None):
+    """A feed over rows (pay date, order, purchase time) that notes its calls and fails at one month."""
+    def feed(s, e):
+        if calls is not None:
+            calls.append(s.month)
+        if s.month == stop_at:
+            raise RuntimeError("stopped")
+        frame = day_rows(spark, data)
+        return frame.where((F.col("t") >= F.lit(s).cast("timestamp_ntz")) & (F.col("t") < F.lit(e).cast("timestamp_ntz")))
+    return feed
+
+
+def test_month_backfill_moves_orders_whose_payment_moved(spark):
+    name, d = f"{fresh_db(spark)}.ym", dt.date
+    bought = dt.datetime(2024, 2, 1, 9)
+    # A store kept by pay date alone, with an order of another month on the same day.
+    store.write_table(day_rows(spark, [(d(2024, 2, 3), "moved", bought), (d(2024, 2, 3), "old", dt.datetime(2023, 12, 5))]),
+                      name, partition_by=["pay_date"])
+    maintenance.backfill_by_month(spark, name, month_feed(spark, [(d(2024, 2, 5), "moved", bought)]), d(2024, 2, 1), d(2024, 2, 1), "t")
+    assert rows(spark.table(name), "pay_date", "order_id") == [(d(2024, 2, 3), "old"), (d(2024, 2, 5), "moved")]
+    maintenance.backfill_by_month(spark, name, month_feed(spark, []), d(2024, 2, 1), d(2024, 2, 1), "t")
+    assert rows(spark.table(name), "order_id") == [("old",)]
+
+
+def test_month_backfill_resumes_after_a_stop_and_loads_finished_months_again(spark):
+    name, d = f"{fresh_db(spark)}.ym", dt.date
+    data = [(d(2024, m, 9), f"o{m}", dt.datetime(2024, m, 8)) for m in (1, 2, 3)]
+    calls = []
+    with pytest.raises(RuntimeError):
+        maintenance.backfill_by_month(spark, name, month_feed(spark, data, calls, stop_at=2), d(2024, 1, 1), d(2024, 3, 1), "t")
+    assert rows(spark.table(name), "order_id") == [("o1",)]
+    maintenance.backfill_by_month(spark, name, month_feed(spark, data, calls), d(2024, 1, 1), d(2024, 3, 1), "t")
+    assert rows(spark.table(name), "order_id") == [("o1",), ("o2",), ("o3",)] and calls == [1, 2, 2, 3]
+    changed = [(day, order + "'", t) for day, order, t in data]
+    maintenance.backfill_by_month(spark, name, month_feed(spark, changed, calls), d(2024, 1, 1), d(2024, 3, 1), "t")
+    assert rows(spark.table(name), "order_id") == [("o1'",), ("o2'",), ("o3'",)]
 
 
 def test_replace_unless_empty_and_append_by_name(spark):
@@ -92,13 +126,13 @@ def test_truncate_and_table_facts(spark):
     assert spark.table(f"{db}.t").columns == ["v"]
 
 
-def test_drop_partitions_matches_exact_values(spark):
+def test_drop_days_matches_exact_values(spark):
     db = fresh_db(spark)
     name = f"{db}.by_day"
     store.write_table(day_rows(spark, [(dt.date(2024, 1, 1), "a", None), (dt.date(2024, 1, 10), "b", None),
                                        (None, "c", None)]).drop("t"), name, partition_by=["pay_date"])
-    assert store.drop_partitions(spark, name, "pay_date", ["2024-01-1", "2030-01-01"]) == []
-    assert store.drop_partitions(spark, name, "pay_date", ["2024-01-01"]) == ["2024-01-01"]
+    assert store.drop_days(spark, name, ["2024-01-1", "2030-01-01"]) == []
+    assert store.drop_days(spark, name, ["2024-01-01"]) == ["2024-01-01"]
     assert sorted(r.order_id for r in spark.table(name).collect()) == ["b", "c"]
 
 
