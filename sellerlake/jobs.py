@@ -36,9 +36,9 @@ def _wdim(t: Tables) -> DataFrame:
     return dimensions.warehouse_dim(t.warehouses)
 
 
-def overseas_lines(t: Tables, start=D.START, end=D.END) -> DataFrame:
+def overseas_lines(t: Tables, start=D.START, end=D.END, short_window: bool = False) -> DataFrame:
     return orders.overseas_order_lines(t.shop_orders, t.order_details, t.order_skus, t.order_profit, _wdim(t),
-                                       start, end)
+                                       start, end, short_window)
 
 
 def ym_lines(t: Tables, start=D.START, end=D.END) -> DataFrame:
@@ -50,10 +50,10 @@ def tt_lines(t: Tables, start=D.START, end=D.END) -> DataFrame:
                                  start, end)
 
 
-def feed_rows(t: Tables, start=D.START, end=D.END) -> DataFrame:
+def feed_rows(t: Tables, start=D.START, end=D.END, paid: tuple | None = None) -> DataFrame:
     """The three feeds' rows over one window, from one pass over the order tables; copies of a line are one row."""
     rows = orders.shared_feed_rows(t.shop_orders, t.order_details, t.order_skus, t.order_profit, _wdim(t),
-                                   t.warehouses, start, end)
+                                   t.warehouses, start, end, paid=paid)
     return sales.normalise_feed_rows(rows, "bigint")
 
 
@@ -227,15 +227,19 @@ def run_prohibited_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compliance.prohibited_flags(requests_normalised(t), t.sku_risks)
 
 
-def run_margin_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Margins and velocity per request, reading only the needed days of a pay-date store of order lines."""
+def run_margin_velocity(spark: SparkSession, tables_dir: str, database: str | None = None, as_of=D.AS_OF) -> DataFrame:
+    """Margins and velocity per request, from daily sums that are kept by pay date.
+
+    With the name of an existing ``database``, days that it holds are read and only the others
+    are worked out and added.
+    """
     t = _t(spark, tables_dir)
-    db = run_database(spark, "margin")
-    name = f"{db}.overseas_daily"
-    lo = D.AS_OF - dt.timedelta(days=30)
-    maintenance.refresh_overseas_days(spark, name, overseas_lines(t, lo, D.AS_OF), lo, D.AS_OF)
-    lines = spark.table(name).where((F.col("pay_date") >= F.lit(lo)) & (F.col("pay_date") < F.lit(D.AS_OF)))
-    return compliance.margin_velocity(requests_normalised(t), lines, D.AS_OF)
+    name = f"{database or run_database(spark, 'margin')}.daily_margins"
+    lo = as_of - dt.timedelta(days=30)
+    maintenance.fill_missing_days(
+        spark, name, lambda s, e: compliance.daily_margins(overseas_lines(t, s, e, short_window=True)), "pay_date", lo, as_of)
+    daily = spark.table(name).where((F.col("pay_date") >= F.lit(lo)) & (F.col("pay_date") < F.lit(as_of)))
+    return compliance.margin_velocity(requests_normalised(t), daily, as_of)
 
 
 # ---------------------------------------------------------------- stock and sales
@@ -262,7 +266,7 @@ def run_high_margin_daily_sales(spark: SparkSession, tables_dir: str) -> DataFra
 def run_selling_day_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     lo = D.AS_OF - dt.timedelta(days=30)
-    daily = sales.high_margin_daily_sales(feed_rows(t), lo, D.AS_OF)
+    daily = sales.high_margin_daily_sales(feed_rows(t, paid=(lo, D.AS_OF)), lo, D.AS_OF)
     return sales.selling_day_velocity(daily, D.AS_OF)
 
 
@@ -312,11 +316,16 @@ def run_ym_monthly_backfill(spark: SparkSession, tables_dir: str, database: str
     name = f"{db}.ym_daily"
     cols = ["pay_date", "order_id", "purchase_time", "warehouse", "sku", "sku_quantity", "profit_rate"]
 
-    wdim = _wdim(t)
+    staged = f"{run_folder(spark, 'ym_lines')}/lines"
+    staged_schema = ym_lines(t).select(*cols).schema.add("month", "date")
+    begun = []
 
     def feed(s, e):
-        return orders.ym_order_lines(t.shop_orders, t.order_details, t.order_skus, t.order_profit, wdim, s, e) \
-            .select(*cols)
+        if not begun:  # the child tables are read once for all months that are left, and each month then reads its own rows
+            begun.append(s)
+            lines = ym_lines(t, s, maintenance.month_windows(D.LAST_MONTH, D.LAST_MONTH)[0][1]).select(*cols)
+            lines.withColumn("month", F.trunc("purchase_time", "month")).write.partitionBy("month").parquet(staged)
+        return spark.read.schema(staged_schema).parquet(staged).where(F.col("month") == F.lit(s)).select(*cols)
 
     maintenance.backfill_by_month(spark, name, feed, D.FIRST_MONTH, D.LAST_MONTH, "purchase_time")
     return spark.table(name).select(*cols)
@@ -412,7 +421,8 @@ def run_fbm_listing_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     value = inventory.four_stage_stock_value(t.stock_levels, t.warehouses, t.products)
-    return sales.stock_cover_days(overseas_lines(t), value, D.AS_OF)
+    lines = overseas_lines(t, D.AS_OF - dt.timedelta(days=30), D.AS_OF, short_window=True)
+    return sales.stock_cover_days(lines, value, D.AS_OF)
 
 
 def run_route_week_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,6 +458,7 @@ def run_infringing_listing_sales(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_purchase_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    daily = sales.high_margin_daily_sales(feed_rows(t), D.AS_OF - dt.timedelta(days=30), D.AS_OF)
+    lo = D.AS_OF - dt.timedelta(days=30)
+    daily = sales.high_margin_daily_sales(feed_rows(t, paid=(lo, D.AS_OF)), lo, D.AS_OF)
     value = inventory.four_stage_stock_value(t.stock_levels, t.warehouses, t.products)
     return purchasing.purchase_plan(daily, value, t.products, D.AS_OF)

@@ -62,3 +62,23 @@ def null_safe_sum(c: Column | str, cast: str | None = None) -> Column:
     total = F.sum(col)
     zero = F.lit(0) if cast is None else F.lit(0).cast(cast)
     return F.coalesce(total, zero) if cast is None else F.coalesce(total.cast(cast), zero)
+
+
+def rows_of_keys(df: DataFrame, key: str, keys: DataFrame, bits: int = 24) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in the one-column ``keys``, and a few others.
+
+    Each key sets one of ``2 ** bits`` bits, and every task gets the words of this table, of
+    which there are ``2 ** (bits - 6)`` at most, whatever the number of keys.  Rows are thus
+    dropped in the scan's own stage, before any shuffle.  The exact join comes later; this only
+    spares it rows, fewer of them the more keys there are.
+    """
+    def slot(c: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(c), 64 - bits)
+
+    def bit(c: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), slot(c).bitwiseAND(63).cast("int"))
+
+    wanted = F.col(keys.columns[0])
+    words = keys.groupBy(F.shiftright(slot(wanted), 6).alias("_word")).agg(F.bit_or(bit(wanted)).alias("_bits"))
+    same = (F.shiftright(slot(df[key]), 6) == words["_word"]) & (bit(df[key]).bitwiseAND(words["_bits"]) != 0)
+    return df.join(F.broadcast(words), same, "left_semi")

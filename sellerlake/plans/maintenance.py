@@ -2,6 +2,7 @@
 
 * ``refresh_overseas_days`` recomputes overseas order lines for a payment window and
   replaces exactly those days of the store (emptied days are dropped).
+* ``fill_missing_days`` adds only the days that a store of daily results lacks.
 * ``backfill_by_month`` loads a purchase-date feed month by month into a pay-date
   store, replaces each month wherever its orders were paid, and resumes after a stop.
 * ``refresh_ship_window`` does the same for a ship-date feed.
@@ -40,6 +41,23 @@ def refresh_overseas_days(spark: SparkSession, table: str, lines: DataFrame, sta
     return store.overwrite_days(spark, table, new_rows, "pay_date", days_between(s, e))
 
 
+def fill_missing_days(spark: SparkSession, table: str, compute: Callable[[dt.date, dt.date], DataFrame], day_col: str,
+                      start, end) -> DataFrame:
+    """Add the days of [start, end) that the store ``table`` hasn't covered yet; the others stay as they are.
+
+    ``compute(s, e)`` gives the rows of [s, e) and runs once, from the first missing day to the
+    last.  Days without rows count as covered, too.  To renew days, use ``store.overwrite_days``.
+    """
+    target = Store(spark, table, part=day_col)
+    covered = set(target.note["covered"]) if target.note else set()
+    missing = [d for d in days_between(start, end) if d.isoformat() not in covered]
+    if missing:
+        rows = compute(missing[0], missing[-1] + dt.timedelta(days=1)).where(F.col(day_col).isin(missing))
+        days = [d.isoformat() for d in missing]
+        target.replace(rows, parts=days, note={"covered": sorted(covered | set(days))})
+    return spark.table(table)
+
+
 def month_windows(first_month, last_month) -> list[tuple[dt.date, dt.date]]:
     """[month start, next month start) for every month from ``first_month`` to ``last_month`` inclusive."""
     f, last = _date(first_month).replace(day=1), _date(last_month).replace(day=1)

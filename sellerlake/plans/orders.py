@@ -18,6 +18,7 @@ from sellerlake.functions import lookups as L
 from sellerlake.functions.codes import code_label, lookup, order_status_label
 from sellerlake.functions.dates import in_window
 from sellerlake.functions.numbers import (effective_profit, numtext_money, preferred_rate, profit_rate)
+from sellerlake.operators.relational import rows_of_keys
 from sellerlake.plans.dimensions import account_dim
 
 VALID_STATUSES = (30, 50, 60, 70)
@@ -156,6 +157,18 @@ def _order_profit_cols(profit: DataFrame) -> DataFrame:
     )
 
 
+def child_rows_of(order_ids: DataFrame, details: DataFrame, skus: DataFrame,
+                  profit: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The detail, SKU and profit rows that may belong to the given orders, picked while they are scanned.
+
+    For short windows: what follows then groups and shuffles the window's child rows and not
+    whole tables.  SKU rows are picked by detail, as that is what they are joined on.
+    """
+    of_orders = rows_of_keys(details, "order_id", order_ids)
+    return (of_orders, rows_of_keys(skus, "order_detail_id", of_orders.select("id")),
+            rows_of_keys(profit, "order_id", order_ids) if profit is not None else None)
+
+
 def overseas_orders(orders: DataFrame, wdim: DataFrame, start, end) -> DataFrame:
     """Overseas-feed orders paid in [start, end), with their warehouse name and label."""
     scope = overseas_scope(wdim).select("warehouse_id", "warehouse_name", "warehouse_label")
@@ -207,7 +220,7 @@ def _overseas_columns(lines: DataFrame) -> DataFrame:
 
 
 def overseas_order_lines(orders: DataFrame, details: DataFrame, skus: DataFrame, profit: DataFrame,
-                         wdim: DataFrame, start, end) -> DataFrame:
+                         wdim: DataFrame, start, end, short_window: bool = False) -> DataFrame:
     """Overseas-warehouse orders paid in [start, end) with listing, SKU, profit and warehouse columns.
 
     Distinct detail, profit and SKU rows are left-joined, so an unmatched side is null
@@ -215,9 +228,12 @@ def overseas_order_lines(orders: DataFrame, details: DataFrame, skus: DataFrame,
     The windowed orders meet profit and detail rows on one ``order_id`` partitioning;
     only the (already filtered) result is re-keyed by detail id for the SKU rows.
     Repeated child rows are collapsed before any shuffle, so copies never pile up in
-    one task.
+    one task.  ``short_window`` says that the window holds a small share of all orders, so
+    that their child rows are worth picking out first.
     """
     o = overseas_orders(orders, wdim, start, end)
+    if short_window:
+        details, skus, profit = child_rows_of(o.select("order_id"), details, skus, profit)
     d = details.select("order_id", "seller_sku", "quantity", "id")
     s = overseas_sku_rows(skus)
     od = o.join(overseas_profit_rows(profit), "order_id", "left").join(d, "order_id", "left")
@@ -397,7 +413,7 @@ def preferred_profit_rate(profit: DataFrame) -> DataFrame:
 
 def shared_feed_rows(orders: DataFrame, details: DataFrame, skus: DataFrame, profit: DataFrame, wdim: DataFrame,
                      warehouses: DataFrame, start, end, allow_ids: Iterable[int] = (),
-                     deny_ids: Iterable[int] = ()) -> DataFrame:
+                     deny_ids: Iterable[int] = (), paid: tuple | None = None) -> DataFrame:
     """Rows of the overseas, YM and TT feeds over one window, from one scan of each order table.
 
     Each order is flagged with every feed's rule and scope.  Profit and SKU rows are
@@ -406,8 +422,11 @@ def shared_feed_rows(orders: DataFrame, details: DataFrame, skus: DataFrame, pro
     which read every row, one row stands for all copies of a line and holds their whole
     quantity, so copies are never written out.  The YM feed keeps only lines with a profit
     row, a detail and a SKU row, and drops the profit sentinel.  Quantities add up to those
-    of the union of the three feeds by name.
+    of the union of the three feeds by name.  ``paid`` = (first day, day after the last)
+    keeps only orders paid then, and picks out their child rows first.
     """
+    if paid:
+        orders = orders.where(in_window("payment_time", *paid))
     ov = overseas_scope(wdim).select("warehouse_id", F.col("warehouse_label").alias("_ov_label"),
                                      F.lit(True).alias("_in_ov"))
     ym = ym_scope(wdim, allow_ids).select("warehouse_id", F.col("warehouse_label").alias("_ym_label"),
@@ -424,6 +443,8 @@ def shared_feed_rows(orders: DataFrame, details: DataFrame, skus: DataFrame, pro
     o = (o.select("order_id", "ship_country", "payment_time", "_ov_label", "_ym_label",
                   *[v.alias(f"_is_{k}") for k, v in flags.items()])
          .where(F.col("_is_main") | F.col("_is_ym") | F.col("_is_tt")))
+    if paid:
+        details, skus, profit = child_rows_of(o.select("order_id"), details, skus, profit)
     p_cols = [c for c in profit.columns if c != "order_id"]
     # Repeat counts combine on the map side, so a large group of identical copies is
     # reduced inside each task before the shuffle.

@@ -141,7 +141,7 @@ class Store:
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame, parts: Iterable[str | None] = (), keep=None, note: dict | None = None) -> DataFrame:
-        """Make the parts of ``rows``, and all of ``parts``, hold exactly ``rows``, in one step.
+        """Make the parts of ``rows``, and all of ``parts``, hold exactly ``rows``, in one step, and keep ``note``.
 
         ``keep(old, new)`` picks the stored rows of those parts that stay beside the new ones.
         Other parts are neither read nor written.

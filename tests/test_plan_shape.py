@@ -42,9 +42,9 @@ def test_store_reads_prune_partitions(spark, data_dir):
     name = f"{run_database(spark, 'prune')}.daily"
     maintenance.refresh_overseas_days(spark, name, jobs.overseas_lines(t), "2024-01-01", "2024-03-01")
     df = spark.table(name).where((F.col("pay_date") >= F.lit(dt.date(2024, 2, 1))))
-    plan = plan_text(df)
-    assert re.search(r"PartitionFilters: \[isnotnull\(pay_date#\d+\), \(pay_date#\d+ >= 2024-02-01\)\]", plan)
-    assert "InMemoryFileIndex(2" in plan or "paths)[" in plan
+    assert re.search(r"PartitionFilters: \[.*\(pay_date#\d+ >= 2024-02-01\)", plan_text(df))
+    every, read = (set(re.findall(r"pay_date=([\d-]+)", " ".join(x.inputFiles()))) for x in (spark.table(name), df))
+    assert read == {day for day in every if day >= "2024-02-01"} and read < every
 
 
 def test_daily_store_reads_prune_every_store(spark, data_dir):
@@ -64,3 +64,28 @@ def test_daily_store_reads_prune_every_store(spark, data_dir):
     assert len(re.findall(r"PartitionFilters: \[isnotnull\(pay_date#\d+\), \(pay_date#\d+ >= 2024-03-05\)", plan)) == 2
     got = sorted((r.feed, r.order_id, r.profit_rate) for r in df.collect())
     assert got == sorted((f, f"O{d}", 0.3) for f in ("main", "ym") for d in (5, 6, 7))
+
+
+def test_short_windows_pick_child_rows_before_any_shuffle(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    whole, short = (jobs.overseas_lines(t, "2024-03-01", "2024-03-08", short_window=x) for x in (False, True))
+    assert whole.exceptAll(short).isEmpty() and short.exceptAll(whole).isEmpty()
+    # Under each scan of a child table the filter comes first, then the grouping of copies and the exchange.
+    tree = plan_text(short).split("\n")
+    for table in ("order_skus", "order_profit"):
+        at = max(i for i, line in enumerate(tree) if table in line and "FileScan" in line)
+        above = [line for line in tree[:at][::-1] if re.search("Aggregate|Exchange hashpartitioning|BroadcastHashJoin", line)]
+        assert "BroadcastHashJoin" in above[0] and "LeftSemi" in above[0]
+    skus = t.order_skus
+    picked = jobs.orders.child_rows_of(t.shop_orders.where("payment_time < '2023-01-10'").select("order_id"), t.order_details, skus)[1]
+    assert 0 < picked.count() < 0.1 * skus.count()
+
+
+def test_filter_by_keys_keeps_all_rows_of_the_keys(spark):
+    from sellerlake.operators.relational import rows_of_keys
+    rows = spark.range(5000).selectExpr("cast(if(id = 7, null, id) as string) as k", "id")
+    keys = spark.range(0, 5000, 5).selectExpr("cast(id as string) as k")
+    for bits in (24, 8):  # with few bits more rows stay, and none gets lost
+        kept = {r.id for r in rows_of_keys(rows, "k", keys, bits).collect()}
+        assert set(range(0, 5000, 5)) <= kept and (bits == 8 or len(kept) < 1100)
+    assert rows_of_keys(rows, "k", keys.limit(0)).count() == 0

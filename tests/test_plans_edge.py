@@ -146,7 +146,7 @@ def test_margin_velocity_bands_and_missing_velocity(spark):
         {"request_no": 1, "sku": "S1", "site": "捷克"}, {"request_no": 2, "sku": "S2", "site": "美东"},
         {"request_no": 3, "sku": "S3", "site": "美东"}]))
     got = {r.request_no: (r.velocity_7, r.velocity_band, r.weighted_rate) for r in
-           compliance.margin_velocity(req, lines, as_of).collect()}
+           compliance.margin_velocity(req, compliance.daily_margins(lines), as_of).collect()}
     assert got[1] == (10.0, "E.10+", 0.2)
     assert got[2] == (1.0, "B.[1-2)", None)
     assert got[3] == (0.0, "A.[0-1)", None)

@@ -112,3 +112,17 @@ def test_a_plain_table_is_not_taken_for_a_store(spark):
         store.overwrite_days(spark, name, lines(spark, []), "pay_date", [])
     store.truncate_table(spark, name)
     assert spark.table(name).count() == 0
+
+
+def test_only_missing_days_are_worked_out(spark):
+    name, asked = f"{run_database(spark, 'filled')}.daily", []
+
+    def compute(s, e):
+        asked.append((s.day, e.day))
+        return lines(spark, [(d, f"{s.day}", None) for d in DAY if s <= d < e and d.day != 4])
+
+    maintenance.fill_missing_days(spark, name, compute, "pay_date", DAY[1], DAY[4])
+    maintenance.fill_missing_days(spark, name, compute, "pay_date", DAY[1], DAY[4])
+    maintenance.fill_missing_days(spark, name, compute, "pay_date", DAY[0], DAY[6])
+    assert asked == [(2, 5), (1, 7)]
+    assert held(spark, name) == [(1, "1"), (2, "2"), (3, "2"), (5, "1"), (6, "1")]
