@@ -80,8 +80,11 @@ def clipped_days(period_start: Column, period_end: Column, window_start, window_
     return F.greatest(F.datediff(hi, lo), F.lit(0))
 
 
-def format_timestamps(df: DataFrame, pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Every timestamp column of ``df`` as text in ``pattern`` (for reports read by people); others unchanged."""
-    stamp_types = ("timestamp", "timestamp_ntz")
+def format_timestamps(df: DataFrame, pattern: str = "yyyy-MM-dd HH:mm:ss", dates: bool = False) -> DataFrame:
+    """Every timestamp column of ``df`` as text in ``pattern`` (for reports read by people); others unchanged.
+
+    ``dates`` does the same to date columns.
+    """
+    stamp_types = ("timestamp", "timestamp_ntz", *(["date"] if dates else []))
     return df.select(*[F.date_format(F.col(name), pattern).alias(name) if dtype in stamp_types else F.col(name)
                        for name, dtype in df.dtypes])

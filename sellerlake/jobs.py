@@ -19,13 +19,13 @@ from sellerlake.functions.text import split_listing_identifier
 from sellerlake.plans import (compliance, defaults as D, dimensions, enrichment, inventory, maintenance, orders,
                               purchasing, sales, validation)
 from sellerlake.session import run_database, run_folder
-from sellerlake.sources import files, store
+from sellerlake.sources import files, reports, store
 from sellerlake.sources.shards import land_orders
 from sellerlake.sources.tables import SCHEMAS, Tables, table_path
 from sellerlake.streaming import jobs as streams
 
-#: Tables of a full load; the weekly stock history is kept apart.
-INPUT_TABLES = [name for name in SCHEMAS if name != "stock_snapshots"]
+#: Tables of a full load; the weekly stock history and the logistics reviews are kept apart.
+INPUT_TABLES = [name for name in SCHEMAS if name not in ("stock_snapshots", "logistics_reviews")]
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -366,35 +366,50 @@ def run_sharded_order_landing(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- streams
 
-def run_order_line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Each stream starts a store and a checkpoint of its own.  To go on with those of earlier runs, pass the name of
+# their database or their folder, and the checkpoint's folder; rows that were taken then are not read again.
+
+def run_order_line_stream(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
     folder = run_folder(spark, "order_line_stream")
+    kept = store_dir or f"{folder}/store"
     q = streams.stream_order_lines(spark, table_path(tables_dir, "shop_orders"), t.order_details, t.order_skus,
-                                   t.order_profit, _wdim(t), D.START, D.END, f"{folder}/store",
-                                   f"{folder}/checkpoint", static_db=run_database(spark, "order_line_sides"))
+                                   t.order_profit, _wdim(t), D.START, D.END, kept, checkpoint or f"{folder}/checkpoint",
+                                   static_db=run_database(spark, "order_line_sides"))
     q.awaitTermination()
-    return spark.read.parquet(f"{folder}/store").select(*streams.ORDER_LINE_COLUMNS)
+    return spark.read.parquet(kept).select(*streams.ORDER_LINE_COLUMNS)
 
 
-def run_daily_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_daily_volume_stream(spark: SparkSession, tables_dir: str, database: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
     t = _t(spark, tables_dir)
-    folder = run_folder(spark, "daily_volume_stream")
-    db = run_database(spark, "volume_stream")
+    name = f"{database or run_database(spark, 'volume_stream')}.daily_volume"
     q = streams.stream_daily_volume(spark, table_path(tables_dir, "order_skus"), t.shop_orders, t.order_details,
-                                    t.order_profit, _wdim(t), D.START, D.END, f"{db}.daily_volume",
-                                    f"{folder}/checkpoint", static_db=db)
+                                    t.order_profit, _wdim(t), D.START, D.END, name,
+                                    checkpoint or f"{run_folder(spark, 'daily_volume_stream')}/checkpoint",
+                                    static_db=run_database(spark, "volume_sides"))
+    q.awaitTermination()
+    return spark.table(name).select("pay_date", "sku", "ship_country", "units", "month")
+
+
+def run_registration_latest_stream(spark: SparkSession, tables_dir: str, database: str | None = None,
+                                   checkpoint: str | None = None) -> DataFrame:
+    name = f"{database or run_database(spark, 'registration_stream')}.latest_registrations"
+    q = streams.stream_latest_registrations(spark, table_path(tables_dir, "registrations"), name,
+                                            checkpoint or f"{run_folder(spark, 'registration_stream')}/checkpoint")
     q.awaitTermination()
-    return spark.table(f"{db}.daily_volume").select("pay_date", "sku", "ship_country", "units", "month")
+    return spark.table(name).select("sku", "country", "forwarder", "reg_id", "reg_time", "status_label", "reg_result")
 
 
-def run_registration_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = run_folder(spark, "registration_stream")
-    db = run_database(spark, "registration_stream")
-    q = streams.stream_latest_registrations(spark, table_path(tables_dir, "registrations"),
-                                            f"{db}.latest_registrations", f"{folder}/checkpoint")
+def run_stock_movement_stream(spark: SparkSession, tables_dir: str, database: str | None = None,
+                              checkpoint: str | None = None) -> DataFrame:
+    """Monthly stock received and issued per SKU, warehouse and owner, kept current as stock counts arrive."""
+    name = f"{database or run_database(spark, 'stock_movements')}.movements"
+    q = streams.stream_stock_movements(spark, table_path(tables_dir, "stock_snapshots"), name,
+                                       checkpoint or f"{run_folder(spark, 'stock_movements')}/checkpoint")
     q.awaitTermination()
-    return spark.table(f"{db}.latest_registrations").select(
-        "sku", "country", "forwarder", "reg_id", "reg_time", "status_label", "reg_result")
+    return spark.table(name)
 
 
 # ---------------------------------------------------------------- input checks
@@ -413,6 +428,17 @@ def run_order_input_validation(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- further reports
 
+def run_stored_table_report(spark: SparkSession, tables_dir: str, sql: str = reports.STOPPED_SELLING, **parameters) -> DataFrame:
+    """An analyst's SQL on the stored daily volume; by default, SKUs that stopped selling in a country.
+
+    The stored table's name is the parameter ``daily_volume``; ``as_of`` and ``idle_days`` have
+    defaults, and further parameters are passed on.
+    """
+    name = f"{run_database(spark, 'reports')}.daily_sku_volume"
+    store.write_table(run_daily_sku_volume(spark, tables_dir), name)
+    return reports.sql_report(spark, sql, **{"daily_volume": name, "as_of": D.AS_OF, "idle_days": 60, **parameters})
+
+
 def run_fbm_listing_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return sales.fbm_listing_sales(orders.asin_fbm_orders(t.shop_orders, t.order_details, t.accounts, D.START, D.END))

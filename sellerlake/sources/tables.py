@@ -57,6 +57,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("return_reason", _S), ("reg_status", _I), ("reg_time", _TS)),
     "sku_risks": _schema(
         ("sku", _S), ("record_type", _S), ("scope_code", _S), ("risk_grade", _S), ("reason", _S), ("is_del", _I)),
+    "logistics_reviews": _schema(
+        ("sku", _S), ("station_code", _S), ("destination_warehouse_code", _S), ("company_name", _S),
+        ("audit_attr_status", _I), ("shipping_status", _I), ("is_risk", _I), ("publish_attr_id", _I),
+        ("is_commodity_inspection", _I), ("is_fumigating", _I)),
 }
 
 

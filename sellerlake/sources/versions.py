@@ -171,10 +171,11 @@ class Store:
         self.__dict__.update(new.__dict__)
         return shown
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame) -> Load:
         """Add ``rows`` to what their parts hold, in one step."""
         new = self.write(rows)
-        return self.show(self.held | {value: [*self.held.get(value, []), new.id] for value in new.parts}, self.note)
+        self.show(self.held | {value: [*self.held.get(value, []), new.id] for value in new.parts}, self.note)
+        return new
 
     def drop(self, parts: Iterable[str | None]) -> list[str]:
         """Take the given parts out of the store; returns those that it had."""

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from sellerlake.plans import compliance, inventory, purchasing
 from sellerlake.session import run_database
-from sellerlake.sources import store
+from sellerlake.sources import reports, store
 from test_plans_edge import frame
 
 
@@ -82,3 +82,55 @@ def test_repair_rebuilds_only_days_that_differ(spark):
     assert sorted((r.pay_date.day, r.sku or "") for r in spark.table(table).collect()) == [
         (1, "A"), (2, "A"), (2, "A"), (2, "A"), (4, ""), (9, "Z")]
     assert store.repair_days(spark, table, source, "pay_date", day(1), day(9)).isEmpty()
+
+
+def test_whole_audit_sheet_takes_one_row_of_each_rule_table(spark):
+    requests = frame(spark, "audit_requests", [
+        {"request_no": 1, "sku": "A (x)", "site": "德国"}, {"request_no": 2, "sku": "A", "site": "美东", "note": "n"},
+        {"request_no": 3, "sku": None, "site": "德国"}, {"request_no": 4, "sku": " ", "site": "德国"}])
+    review = lambda station, code, company, **more: {"sku": "A", "station_code": station, "destination_warehouse_code": code,
+                                                     "company_name": company, **more}
+    reviews = frame(spark, "logistics_reviews", [
+        review("de", "W2", "early"), review("de", "W1", None, is_risk=1),
+        review("de", "W1", "first", audit_attr_status=2, shipping_status=0, is_risk=9, publish_attr_id=6, is_fumigating=2),
+        review("de", None, "a"), review("DE", "W0", "a"), review("east", "W9", "b", shipping_status=2)])
+    warehouses = frame(spark, "warehouses", [{"id": i, "name": n, "code": c, "registry": r} for i, n, c, r in (
+        (1, "b", "W1", "main"), (2, "a", "W1", "main"), (3, "0", "W1", "second"))])
+    products = frame(spark, "products", [{"sku": "A(old)", "last_price": Decimal(1)}, {"sku": "A", "last_price": Decimal(2)}])
+    attributes = spark.createDataFrame([("A", "德国仓")], "sku string, attribute_name string")
+    registered = frame(spark, "registrations", [{"reg_id": 5, "sku": "A", "country_code": "DE", "company": "x", "reg_status": 1}])
+    sheet = compliance.full_compliance_audit(requests, registered, attributes, reviews, warehouses, frame(spark, "sku_risks", []), products)
+    got = {r.request_no: r for r in sheet.collect()}
+    assert sorted(got) == [1, 2, 3] and sheet.count() == 3
+    review_of = lambda r: (r.reg_warehouse, r.review_company, r.audit_status, r.shipping_status, r.risk_level, r.order_attribute,
+                           r.inspection, r.fumigation)
+    assert review_of(got[1]) == ("a", "first", "已审核", "待审核", "9", "非固体", None, "熏蒸")
+    assert review_of(got[2]) == (None, "b", None, "审核不通过", None, None, None, None)
+    assert review_of(got[3]) == (None,) * 8 and got[3].last_price is None
+    assert got[1].last_price == 2 and got[1].has_country_warehouse and not got[2].has_country_warehouse and got[2].note == "n"
+
+
+def test_stock_movements_add_up_to_the_last_count(spark):
+    count = lambda t, n, sku="A": {"sku": sku, "warehouse_id": 1, "cargo_owner_id": 8, "available_stock": n, "snapshot_time": t}
+    rows = [count(dt.datetime(2024, 3, 1), 5), count(dt.datetime(2024, 3, 8), 8), count(dt.datetime(2024, 3, 15), 6),
+            count(dt.datetime(2024, 3, 15), 6), count(dt.datetime(2024, 4, 1), None), count(dt.datetime(2024, 5, 1), -3),
+            count(dt.datetime(2024, 5, 8), 2), count(dt.datetime(2024, 5, 8), None, "B")]
+    got = inventory.stock_movements(frame(spark, "stock_snapshots", rows)).collect()
+    assert sorted((r.sku, r.month, r.units_in, r.units_out, r.closing_units) for r in got) == [
+        ("A", "2024-03", 8, 2, 6), ("A", "2024-05", 2, 6, 2)]
+
+
+def test_reports_take_values_only_as_values_and_give_dates_as_text(spark):
+    name = f"{run_database(spark, 'sql')}.volume"
+    day = dt.date
+    schema = "pay_date date, sku string, ship_country string, units bigint"
+    store.write_table(spark.createDataFrame([
+        (day(2024, 10, 1), "A", "US", 2), (day(2024, 11, 2), "A", "US", 1), (day(2024, 12, 30), "A", "US", 0),
+        (day(2024, 11, 3), "B", "US", 1), (day(2024, 10, 5), "B", None, 4), (day(2024, 9, 1), "C", "us", 1), (day(2025, 1, 1), "C", "us", 1),
+        (day(2024, 9, 1), "x' OR '1'='1", "US", 1), (day(2024, 12, 9), "x' OR '1'='1", "US", 1)], schema), name)
+    got = reports.sql_report(spark, reports.STOPPED_SELLING, daily_volume=name, as_of=day(2025, 1, 1), idle_days=60)
+    assert sorted(map(tuple, got.collect())) == [
+        ("A", "US", "2024-10-01", "2024-11-02", 3), ("B", None, "2024-10-05", "2024-10-05", 4), ("C", "us", "2024-09-01", "2024-09-01", 1)]
+    one = reports.sql_report(spark, "SELECT count(*) AS n, max(pay_date) AS d, timestamp_ntz'2024-01-02 03:04:05' AS t, "
+                             "cast(null AS date) AS e FROM IDENTIFIER(:t) WHERE sku = :sku", t=name, sku="x' OR '1'='1")
+    assert [tuple(r) for r in one.collect()] == [(2, "2024-12-09", "2024-01-02", None)]

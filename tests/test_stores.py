@@ -309,3 +309,21 @@ def test_a_named_store_is_used_again(spark, data_dir):
     database = run_database(spark, "kept_results")
     first, second = (jobs.run_period_result_cache(spark, f"{data_dir}/sf0.001", database) for _ in range(2))
     assert first.inputFiles() and sorted(first.inputFiles()) == sorted(second.inputFiles())
+
+
+def test_stock_movement_stream_goes_on_with_its_store_in_any_order(spark, data_dir):
+    from sellerlake import jobs
+    from sellerlake.plans.inventory import stock_movements
+    from sellerlake.session import run_database
+    from sellerlake.sources.tables import Tables
+    snapshots = Tables(spark, f"{data_dir}/odd").stock_snapshots
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    database, checkpoint = run_database(spark, "kept_stream"), os.path.join(root, "checkpoint")
+    late, early = snapshots.randomSplit([0.5, 0.5], seed=2)
+    for part in (late, early, early.limit(50)):
+        part.write.mode("append").parquet(f"{root}/stock_snapshots.parquet")
+        got = jobs.run_stock_movement_stream(spark, root, database, checkpoint)
+    want = stock_movements(snapshots)
+    assert want.count() > 0 and got.select(*want.columns).exceptAll(want).isEmpty() and want.exceptAll(got.select(*want.columns)).isEmpty()
+    again = jobs.run_stock_movement_stream(spark, root, database, checkpoint)
+    assert again.count() == want.count()
