@@ -82,14 +82,17 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most: f
                     F.least(upto(place) - upto(place - 1), F.ceil(rate)).alias("copies")))
 
 
-def take_mix(docs: DataFrame, weights: list[int], id_col: str = "doc_id", **options) -> DataFrame:
+def take_mix(docs: DataFrame, weights: list[int], id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as many times as ``mix_sources`` takes its document.
 
-    Rows without an id have no share of their own to look up and are left out; rows that
-    repeat an id share the copies of the first.
+    Rows are told apart by a hash of id, source and text, so those without an id or with a
+    shared one have a share of their own.  Rows alike in all three share the copies of the first.
     """
-    times = free_name(docs, "copies")
-    copies = (mix_sources(docs, weights, id_col=id_col, **options).groupBy(id_col).agg(F.max("copies").alias(times))
-              .where(F.col(times) > 0))
-    return (docs.join(copies, id_col).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times).cast("int"))))
+    times, row = free_name(docs, "copies"), free_name(docs, "row")
+    parts = [F.col(c) for c in (id_col, source_col, text_col)]
+    keyed = docs.withColumn(row, F.xxhash64(*parts, *(c.isNull() for c in parts)))
+    copies = (mix_sources(keyed, weights, id_col=row, text_col=text_col, source_col=source_col, **options)
+              .groupBy(row).agg(F.max("copies").alias(times)).where(F.col(times) > 0))
+    return (keyed.join(copies, row).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times).cast("int"))))
             .select(docs.columns))

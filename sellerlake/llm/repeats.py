@@ -22,6 +22,8 @@ from sellerlake.session import work_root
 
 #: Shorter windows repeat by chance and tell nothing.
 SHORTEST = 6
+#: A start's place among the words of its text has the lower bits.
+AT_MOST = (1 << 31) - 1
 
 
 def window_levels(window: int) -> list[int]:
@@ -97,7 +99,7 @@ def _next_level(docs: DataFrame, seen: np.ndarray, shorter: int, length: int, sa
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(id, at): starts of windows of ``window`` words that also start in a row with a smaller id.
+    """(id, at, hash): starts of windows of ``window`` words that also start in a row with a smaller id.
 
     ``docs`` has (id, text).  Hot windows are added up before the shuffle that finds their
     smallest id, and are joined back with Spark's split of skewed joins.
@@ -115,14 +117,31 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             repeated = candidates.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
             seen, shorter, sampled = hash_filter(repeated.where("first < last").select("hash")), length, False
     first = candidates.groupBy("hash").agg(F.min("id").alias("first"))
-    return candidates.join(first, "hash").where("first < id").select("id", "at")
+    return candidates.join(first, "hash").where("first < id").select("id", "at", "hash")
+
+
+def shared_ids(docs: DataFrame) -> DataFrame:
+    """Ids of (id, text) that stand for more than one text."""
+    text = F.xxhash64("text", F.col("text").isNull())
+    return (docs.select("id", text.alias("text")).groupBy("id").agg(F.min("text").alias("a"), F.max("text").alias("b"))
+            .where("a < b").select("id", F.lit(True).alias("shared")))
 
 
 def _kept_words(words: Words, starts: pa.Array, window: int) -> np.ndarray:
-    """Marks the words outside all windows that begin at a document's ``starts``."""
+    """Marks the words outside all windows that begin at a document's ``starts``.
+
+    A start's upper bits, if any are set, are those of its window's hash: the id is shared by
+    different texts, and the start counts only where the text has that window.
+    """
     cover = np.zeros(len(words.values) + window + 1, np.int32)
     sizes = np.diff(starts.offsets.to_numpy())
-    at = starts.flatten().to_numpy() + np.repeat(words.first[:-1], sizes)
+    found = starts.flatten().to_numpy()
+    at, check = (found & AT_MOST) + np.repeat(words.first[:-1], sizes), found & ~AT_MOST
+    if check.any():
+        own = at + window <= np.repeat(words.first[1:], sizes)
+        hashes = window_hashes(hash_values(words.values), window).view(np.int64) & ~AT_MOST | AT_MOST + 1
+        own[own] = (check[own] == 0) | (check[own] == hashes[at[own]])
+        at = at[own]
     np.add.at(cover, at, 1)
     np.add.at(cover, at + window, -1)
     return np.cumsum(cover[:len(words.values)]) == 0
@@ -138,12 +157,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
     the columns: n_words, n_removed and, with ``digest``, kept_sha256 of the words left,
     joined by one space.  It must be no column of ``docs``, and the id column a bigint.
 
-    A null text stays null and has no words.  Repeated rows have the same id, so neither
-    counts as earlier; rows without an id take no part and stay whole.
+    A null text stays null and has no words.  Rows that share an id, alike or not, don't count
+    as earlier than each other; rows without an id take no part and stay whole.
     """
     work_root(docs.sparkSession)  # names the checkpoint folder
-    removed = (repeated_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), window)
-               .groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("starts")).checkpoint())
+    chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    check = F.when(F.col("shared"), F.col("hash").bitwiseAND(~AT_MOST).bitwiseOR(AT_MOST + 1)).otherwise(F.lit(0))
+    removed = (repeated_windows(chosen, window).join(shared_ids(chosen), "id", "left")
+               .groupBy("id").agg(F.sort_array(F.collect_set(F.col("at").cast("bigint").bitwiseOR(check))).alias("starts")).checkpoint())
     starts = free_name(docs, "starts")
     fields = f"{out_col} struct<n_words:bigint,n_removed:bigint,kept_sha256:string>"
 
