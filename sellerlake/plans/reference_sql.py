@@ -512,6 +512,12 @@ FROM ov WHERE sku IS NOT NULL AND pay_date IS NOT NULL AND ship_country IS NOT N
 
 DAILY_VOLUME_STREAM_SQL = EXPORT_BY_EXTENSION_SQL
 
+STORED_TABLE_REPORT_SQL = f"""
+SELECT sku, ship_country, strftime(min(pay_date), '%Y-%m-%d') AS first_day, strftime(max(pay_date), '%Y-%m-%d') AS last_day,
+       CAST(sum(units) AS BIGINT) AS units
+FROM ({EXPORT_BY_EXTENSION_SQL}) WHERE pay_date < DATE '{AS_OF}' AND units > 0
+GROUP BY sku, ship_country HAVING max(pay_date) + 60 <= DATE '{AS_OF}'"""
+
 CLOUD_STOCK_SQL = f"""
 WITH {WAREHOUSE_DIM_CTE}, {overseas_lines_cte()},
 pairs AS (SELECT DISTINCT sku, warehouse_id FROM ov WHERE sku IS NOT NULL AND warehouse_id IS NOT NULL),
@@ -763,6 +769,16 @@ SELECT sku, warehouse_id, CAST(date_diff('day', CAST(snapshot_time AS DATE), DAT
        CAST(sum(last_unit - greatest(last_unit - came, gone)) AS BIGINT) AS units
 FROM r WHERE last_unit > greatest(last_unit - came, gone) GROUP BY ALL"""
 
+STOCK_MOVEMENT_STREAM_SQL = """
+WITH c AS (
+  SELECT DISTINCT sku, warehouse_id, cargo_owner_id, snapshot_time, greatest(available_stock, 0) AS n FROM stock_snapshots
+  WHERE available_stock IS NOT NULL),
+d AS (SELECT *, n - COALESCE(lag(n) OVER (PARTITION BY sku, warehouse_id, cargo_owner_id ORDER BY snapshot_time), 0) AS change FROM c)
+SELECT sku, warehouse_id, cargo_owner_id, strftime(snapshot_time, '%Y-%m') AS month,
+       CAST(sum(CASE WHEN change > 0 THEN change ELSE 0 END) AS BIGINT) AS units_in,
+       CAST(sum(CASE WHEN change < 0 THEN -change ELSE 0 END) AS BIGINT) AS units_out, arg_max(n, snapshot_time) AS closing_units
+FROM d GROUP BY ALL"""
+
 STOCK_COMPLIANCE_EXPOSURE_SQL = f"""
 WITH {REGISTRATIONS_CTE}, {INFRINGEMENT_CTE}, {PROHIBITION_CTE}, {PRICE_CTE},
 held AS (
@@ -890,6 +906,8 @@ def reference_sql() -> dict[str, str]:
         "stock_compliance_exposure": STOCK_COMPLIANCE_EXPOSURE_SQL,
         "infringing_listing_sales": INFRINGING_LISTING_SALES_SQL,
         "purchase_plan": PURCHASE_PLAN_SQL,
+        "stock_movement_stream": STOCK_MOVEMENT_STREAM_SQL,
+        "stored_table_report": STORED_TABLE_REPORT_SQL,
         "fbm_listing_sales": FBM_LISTING_SALES_SQL,
         "stock_cover_days": STOCK_COVER_DAYS_SQL,
         "route_week_lead_times": ROUTE_WEEK_LEAD_TIMES_SQL,

@@ -43,6 +43,7 @@ RUNNERS = {
     "infringing_listing_sales": jobs.run_infringing_listing_sales, "purchase_plan": jobs.run_purchase_plan,
     "fbm_listing_sales": jobs.run_fbm_listing_sales, "stock_cover_days": jobs.run_stock_cover_days,
     "route_week_lead_times": jobs.run_route_week_lead_times,
+    "stock_movement_stream": jobs.run_stock_movement_stream, "stored_table_report": jobs.run_stored_table_report,
     "fbm_order_profit_attribution": jobs.run_fbm_order_profit_attribution,
 }
 
