@@ -5,6 +5,9 @@ parts: all places around one part meet in one task, and text whose part occurs o
 moved at all.  Each block of such places gets a suffix array: suffixes at two of every three
 positions are sorted by triples, which are named and sorted again until all names differ,
 and the remaining suffixes are merged in.  Strings that occur twice are then neighbours.
+
+A part with too much different text around it for one task, such as the end of a passage that
+thousands of texts share, has that text dealt out again by longer parts.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +26,7 @@ from sellerlake.llm.text import binary_array, hash_values, keep_fields, map_text
 from sellerlake.llm.windows import chosen_parts, hash_filter, inside, may_hold, window_hashes
 from sellerlake.session import work_root
 
-PART = 48
-#: A part with more different surroundings has their strings counted by hash across tasks.
+#: A part with more different surroundings has them dealt out again by longer parts.
 SURROUNDINGS = 1024
 BLOCK_BYTES = 1 << 20
 #: Every byte of a slice takes several 8-byte numbers.
@@ -85,20 +88,21 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(found[a:b]) for a, b in zip(begin, begin[1:])]
 
 
-def _surroundings(batch: pa.RecordBatch, length: int, known: np.ndarray | None):
-    """Parts of a slice's texts and the run of strings around each: part hash, document, first and last start, bytes."""
-    data, bounds = text_bytes(batch.column(1))
-    parts = window_hashes(_BYTES[data], PART)
+def _surroundings(batch: pa.RecordBatch, length: int, size: int, known: np.ndarray | None):
+    """Parts of ``size`` bytes in a slice's texts and the run of strings around each: part hash, text, first start, bytes."""
+    data, bounds = bytes_of(batch.column(1))
+    parts = window_hashes(_BYTES[data], size)
     starts = np.flatnonzero(inside(bounds, length))
-    owner = chosen_parts(parts, length - PART + 1)[starts]
-    if known is not None:
-        stays = may_hold(known, parts[owner])
-        starts, owner = starts[stays], owner[stays]
+    owner = chosen_parts(parts, length - size + 1)[starts]
     first = np.flatnonzero(np.diff(owner, prepend=-1))
-    last = np.append(first[1:], len(owner)) - 1
+    last = np.append(first[1:], len(owner))[:len(first)] - 1
+    names = mix(parts[owner[first]])  # chosen parts have small hashes, which would crowd into a corner of the filter
+    if known is not None:
+        stays = may_hold(known, names)
+        first, last, names = first[stays], last[stays], names[stays]
     begin = starts[first]
     doc = np.searchsorted(bounds, begin, "right") - 1
-    return parts[owner[first]], doc, begin - bounds[doc], begin, starts[last[:len(first)]] + length, data
+    return names, doc, begin - bounds[doc], begin, starts[last] + length, data
 
 
 def _runs(starts: np.ndarray) -> list[dict]:
@@ -107,13 +111,18 @@ def _runs(starts: np.ndarray) -> list[dict]:
     return [{"a": int(r[0]), "b": int(r[-1]) + 1} for r in np.split(starts, cuts) if len(r)]
 
 
-def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
-    """(key, runs): for each row of ``docs`` (key, text) the runs of starts whose string also starts elsewhere."""
+def repeated_strings(docs: DataFrame, length: int, part_size: int | None = None) -> DataFrame:
+    """(key, runs): for each row of ``docs`` (key, text) the runs of starts whose string also starts elsewhere.
+
+    Rows with one key have the same text.  ``part_size`` is the size of the parts that text is
+    first dealt out by, half of ``length`` if it isn't given.
+    """
     spark = docs.sparkSession
+    part_size = part_size or (length + 1) // 2
 
     def count():
         def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found, n = np.unique(_surroundings(batch, length, None)[0], return_counts=True)
+            found, n = np.unique(_surroundings(batch, length, part_size, None)[0], return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
         return each
 
@@ -121,36 +130,38 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
              .where("n > 1").select("hash"))
     runs = "array<struct<a:int,b:int>>"
 
-    def places(seen: DataFrame, with_text: bool) -> DataFrame:
-        """Surroundings of the parts in ``seen``: where they are and how long, or their bytes."""
+    def places(seen: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
+        """Surroundings of the parts in ``seen``: where they are and how long, or their bytes and if the part is ``crowded``."""
         known = spark.sparkContext.broadcast(hash_filter(seen))
+        dense = None if crowded is None else spark.sparkContext.broadcast(hash_filter(crowded, 24))
 
         def work():
             def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-                parts, doc, at, begin, end, data = _surroundings(batch, length, known.value)
+                parts, doc, at, begin, end, data = _surroundings(batch, length, part_size, known.value)
                 raw = data.tobytes()
                 around = pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())
                 found = {"part": pa.array(parts.view(np.int64)), "around": pa.array(hash_values(around).view(np.int64))}
-                if with_text:
-                    found["bytes"] = around
+                if dense:
+                    found |= {"dense": pa.array(may_hold(dense.value, parts)), "bytes": around}
                 else:
                     found |= {"key": batch.column(0).take(pa.array(doc)), "at": pa.array(at.astype(np.int32)),
                               "size": pa.array((end - begin).astype(np.int32))}
                 return pa.RecordBatch.from_arrays(list(found.values()), list(found))
             return each
 
-        more = "bytes binary" if with_text else "key bigint, at int, size int"
+        more = "dense boolean, bytes binary" if dense else "key bigint, at int, size int"
         return map_texts(docs, "text", work, f"part bigint, around bigint, {more}", SLICE)
 
-    members = places(twice, False).checkpoint()
-    kinds = members.groupBy("part", "around").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"))
+    # Copies of a text have the same key and are one from here on, with their number.
+    members = places(twice).groupBy("part", "around", "key", "at", "size").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    kinds = members.groupBy("part", "around").agg(F.sum("n").alias("n"), F.max("size").alias("size"))
     whole = F.array(F.struct(F.lit(0).alias("a"), (F.col("size") - length + 1).alias("b"))).cast(runs)
     copied = kinds.where("n > 1").select("part", "around", whole.alias("runs"))
-    # Bytes are moved only for parts with different surroundings, and copies of the same ones are one from here on.
+    # Bytes are moved only for parts with different surroundings.
     mixed = kinds.groupBy("part").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").checkpoint()
-    texts = (places(mixed.select(F.col("part").alias("hash")), True).groupBy("part", "around")
+    crowded = mixed.where(F.col("kinds") > SURROUNDINGS).select(F.col("part").alias("hash"))
+    texts = (places(mixed.select(F.col("part").alias("hash")), crowded).groupBy("part", "around", "dense")
              .agg(F.first("bytes").alias("bytes")).checkpoint())
-    shared = texts.join(mixed, "part")
 
     def sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve(rows: list[tuple]) -> pa.RecordBatch:
@@ -169,39 +180,26 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
         if rows:
             yield solve(rows)
 
-    columns = ["part", "around", "bytes"]
-    sorted_ = (shared.where(F.col("kinds") <= SURROUNDINGS).select(columns).repartition("part")
-               .sortWithinPartitions("part").mapInArrow(sort_blocks, f"part bigint, around bigint, runs {runs}"))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), 1000):
-                part = batch.slice(i, 1000)
-                data, bounds = text_bytes_of(part.column(2))
-                strings = window_hashes(_BYTES[data], length)
-                at = np.flatnonzero(inside(bounds, length))
-                row = np.searchsorted(bounds, at, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)),
-                     pa.array((at - bounds[row]).astype(np.int32)), pa.array(strings[at].view(np.int64))],
-                    ["part", "around", "at", "string"])
-
-    spelled = shared.where(F.col("kinds") > SURROUNDINGS).select(columns).mapInArrow(
-        spell, "part bigint, around bigint, at int, string bigint")
-    again = spelled.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    counted = (spelled.join(again, "string").groupBy("part", "around")
-               .agg(F.collect_list(F.struct(F.col("at").alias("a"), (F.col("at") + 1).alias("b"))).cast(runs).alias("runs")))
-    found = copied.unionByName(sorted_).unionByName(counted).where("size(runs) > 0")
-    return (members.join(found, ["part", "around"]).select("key", "at", F.inline("runs"))
+    blocks = texts.where("not dense").select("part", "around", "bytes").repartition("part").sortWithinPartitions("part")
+    found = copied.unionByName(blocks.mapInArrow(sort_blocks, f"part bigint, around bigint, runs {runs}"))
+    if not crowded.isEmpty():
+        # Parts of the whole length have one surrounding each, so this ends.
+        longer = length - (length - part_size) // 4
+        dense = texts.where("dense")
+        again = repeated_strings(dense.select(F.col("around").alias("key"), F.col("bytes").alias("text")), length, longer)
+        found = found.unionByName(dense.select("part", "around").join(again.withColumnRenamed("key", "around"), "around"))
+    return (members.join(found.where("size(runs) > 0"), ["part", "around"]).select("key", "at", F.inline("runs"))
             .groupBy("key").agg(F.collect_set(F.struct((F.col("at") + F.col("a")).alias("a"), (F.col("at") + F.col("b")).alias("b")))
                                 .alias("runs")))
 
 
-def text_bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a binary column and the offsets of its rows."""
-    values = values.cast(pa.large_binary())
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary column (null: empty) and the offsets at which each row starts and the last ends."""
+    values = pc.fill_null(values.cast(pa.large_binary()), b"")
+    if not len(values) or values.buffers()[2] is None:
+        return np.empty(0, np.uint8), np.zeros(len(values) + 1, np.int64)
     bounds = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
-    return np.frombuffer(values.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+    return np.frombuffer(values.buffers()[2], np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 400, text_col: str = "text", out_col: str = "left") -> DataFrame:
@@ -210,8 +208,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, text_col: str = "t
     A byte is removed if a string of ``length`` bytes that covers it also starts anywhere
     else, in the same text or another.  Strings are judged on the texts as they come in and
     never reach from one text into the next.  A null text is empty.  Repeated rows are copies
-    of each other and lose all such strings.  ``out_col`` must be no column of ``docs``, and
-    ``length`` at least twice PART.
+    of each other and lose all such strings.  ``out_col`` must be no column of ``docs``.
     """
     work_root(docs.sparkSession)  # names the checkpoint folder
     key, runs = free_name(docs, "key"), free_name(docs, "runs")
