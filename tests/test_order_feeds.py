@@ -1,12 +1,15 @@
 """The order feeds on hand-made orders: one that every feed takes, and for each rule one that breaks it."""
 
 import datetime as dt
+import tempfile
+import uuid
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from sellerlake.plans import dimensions, enrichment, orders, sales
+from sellerlake.streaming import jobs as streams
 from test_plans_edge import frame
 
 START, END = "2024-03-01", "2024-04-01"
@@ -122,3 +125,26 @@ def test_stock_payment_flags_and_daily_volume(spark):
     got = sales.daily_sku_volume(lines).collect()
     assert sorted((r.sku, r.ship_country, r.units, r.month) for r in got) == [
         ("A", "US", 2, "2024-03"), ("A", "us", 1, "2024-03"), ("B", "US", 0, "2024-03")]
+
+
+def test_streamed_order_lines_lie_in_one_file_a_day(spark, tables):
+    """However many tasks join the orders, neither days nor buckets are split into a file for each of them."""
+    folder, db = tempfile.mkdtemp(prefix="run-", dir="/tmp"), f"t_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    ids, days = [f"o{n}" for n in range(200)], 3
+    frame(spark, "shop_orders", [{"order_id": i, **GOOD, "payment_time": NOON + dt.timedelta(n % days)}
+                                 for n, i in enumerate(ids)]).write.parquet(f"{folder}/orders")
+    details = frame(spark, "order_details", [{"id": n, "order_id": i, "quantity": 1} for n, i in enumerate(ids)]).repartition(5)
+    skus = frame(spark, "order_skus", [{"order_detail_id": n, "order_id": i, "sku": "S", "quantity": 2} for n, i in enumerate(ids)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        streams.stream_order_lines(spark, f"{folder}/orders", details, skus, tables["profit"],
+                                   dimensions.warehouse_dim(tables["warehouses"]), START, END, f"{folder}/store",
+                                   f"{folder}/checkpoint", static_db=db).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = spark.read.parquet(f"{folder}/store")
+    assert sorted(r.order_id for r in lines.collect()) == sorted(ids)
+    assert len(lines.inputFiles()) == days
+    assert len(spark.table(f"{db}.detail_sku_rows").inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
